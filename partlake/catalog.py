@@ -51,13 +51,14 @@ def sql_string(value: str) -> str:
 
 
 def sql_literal(value, data_type: str) -> str:
+    """A constant usable in a ``PARTITION (...)`` clause for a key of ``data_type``."""
     if value is None:
         return "NULL"
-    if data_type in ("string", "varchar", "char") or data_type.startswith(("varchar", "char")):
-        return sql_string(str(value))
-    if data_type == "date":
-        return f"DATE {sql_string(str(value))}"
-    return f"CAST({sql_string(str(value))} AS {data_type})"
+    if data_type in ("tinyint", "smallint", "int", "bigint"):
+        return str(int(value))
+    if data_type == "boolean":
+        return "true" if str(value).lower() == "true" else "false"
+    return sql_string(str(value))
 
 
 def parse_columns(ddl: str) -> StructType:
@@ -130,7 +131,7 @@ class Warehouse:
 
     # -- tables ------------------------------------------------------------
     def table_exists(self, table: str, database: str | None = "default") -> bool:
-        return self.spark.catalog.tableExists(table.strip().lower(), self.db_name(database))
+        return self.spark.catalog.tableExists(self.qualified(table, database))
 
     def drop_table(self, table: str, database: str | None = "default") -> None:
         """Drop a table if it exists; files of an external table made by this
@@ -215,7 +216,7 @@ class Warehouse:
     def table_info(self, table: str, database: str | None = "default") -> TableInfo:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table, database)}").collect()
         detail = {r.col_name: r.data_type for r in rows}
-        cols = self.spark.catalog.listColumns(table.strip().lower(), self.db_name(database))
+        cols = self.spark.catalog.listColumns(self.qualified(table, database))
         data = [(c.name, c.dataType) for c in cols if not c.isPartition]
         keys = [(c.name, c.dataType) for c in cols if c.isPartition]
         provider = (detail.get("Provider") or "").lower()
@@ -268,6 +269,20 @@ class Warehouse:
         guard = "IF NOT EXISTS " if if_not_exists else ""
         self.spark.sql(f"ALTER TABLE {self.qualified(table, database)} ADD {guard}{clause}")
 
+    def truncate_partition(self, table: str, spec: dict, database: str | None = "default") -> None:
+        """Empty one partition and keep it listed.
+
+        A static overwrite of the full spec with no rows; only for empty
+        input, because a static overwrite empties the partition even if the
+        job then fails.
+        """
+        clause = self.spec_clause(table, spec, database)
+        info = self.table_info(table, database)
+        cols = ", ".join(f"CAST(NULL AS {t}) AS {quote_ident(n)}" for n, t in info.data_columns)
+        self.spark.sql(
+            f"INSERT OVERWRITE TABLE {self.qualified(table, database)} {clause} SELECT {cols} WHERE false"
+        )
+
     def list_partitions(self, table: str, database: str | None = "default") -> DataFrame:
         """``k=v/k=v`` names of every partition, empty ones included."""
         return self.spark.sql(f"SHOW PARTITIONS {self.qualified(table, database)}")
@@ -275,18 +290,29 @@ class Warehouse:
     def table(self, table: str, database: str | None = "default") -> DataFrame:
         return self.spark.table(self.qualified(table, database))
 
-    def insert(self, df: DataFrame, table: str, database: str | None = "default", overwrite: bool = False) -> None:
+    def insert(self, df: DataFrame, table: str, database: str | None = "default", overwrite: bool = False,
+               lenient: bool = False) -> None:
         """Insert rows (matched to the table's columns by name) into a table.
 
         Values are cast to the column types; with ``overwrite`` only the
-        partitions present in ``df`` are replaced.  The rebalance hint lets
-        adaptive execution size the write tasks: a large partition is split
-        over several files and small ones are packed together, so a hot
-        partition neither lands in one task nor scatters into tiny files.
+        partitions present in ``df`` are replaced.  With ``lenient`` a value
+        that does not fit its column becomes null and a data column missing
+        from ``df`` is null, as a schema-on-read text table would show them;
+        otherwise both are errors.  The rebalance hint lets adaptive
+        execution size the write tasks: a large partition is split over
+        several files and small ones are packed together, so a hot partition
+        neither lands in one task nor scatters into tiny files.
         """
         info = self.table_info(table, database)
         cols = info.data_columns + info.partition_columns
-        out = df.select(*[F.col(n).cast(t).alias(n) for n, t in cols])
+        present = set(df.columns)
+
+        def value(n, t):
+            if n not in present and lenient:
+                return F.lit(None).cast(t).alias(n)
+            return (F.col(n).try_cast(t) if lenient else F.col(n).cast(t)).alias(n)
+
+        out = df.select(*[value(n, t) for n, t in cols])
         keys = [n for n, _ in info.partition_columns]
         if keys:
             out = out.hint("rebalance", *keys)

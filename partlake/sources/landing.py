@@ -73,6 +73,8 @@ def _failed(field: Column, value: Column, empty_ok: bool) -> Column:
 def parse_sales_lines(lines: DataFrame) -> DataFrame:
     """Parse sales CSV lines (``id,product,amount,sale_date``) by position.
 
+    Columns of ``lines`` other than ``path, line_no, line`` pass through.
+
     Returns ``path, line_no, id, product, amount, sale_date, bad``.  Fields
     bind by position; missing ones are null and extra ones dropped.  ``\\N``
     is null.  ``product`` and ``sale_date`` keep their exact text.  ``bad``
@@ -80,10 +82,11 @@ def parse_sales_lines(lines: DataFrame) -> DataFrame:
     """
     text = strip_line("line")
     fields = split_csv_fields(F.col("_text"))
+    extra = [c for c in lines.columns if c not in ("path", "line_no", "line")]
     staged = (
-        lines.select("path", "line_no", text.alias("_text"))
+        lines.select("path", "line_no", *extra, text.alias("_text"))
         .where(F.col("_text") != "")
-        .select("path", "line_no", fields.alias("_f"))
+        .select("path", "line_no", *extra, fields.alias("_f"))
     )
     f = [F.get(F.col("_f"), i) for i in range(4)]
     id_value = whole_number(_unless_null_token(f[0]))
@@ -96,6 +99,7 @@ def parse_sales_lines(lines: DataFrame) -> DataFrame:
     return staged.select(
         "path",
         "line_no",
+        *extra,
         id_value.alias("id"),
         _unless_null_token(f[1]).alias("product"),
         amount_value.alias("amount"),
@@ -111,7 +115,8 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     everything between the second comma and the last one, kept whole.
     Returns ``path, line_no, user_id, event_type, event_data, timestamp, bad``.
     """
-    staged = lines.select("path", "line_no", strip_line("line").alias("_t")).where(F.col("_t") != "")
+    extra = [c for c in lines.columns if c not in ("path", "line_no", "line")]
+    staged = lines.select("path", "line_no", *extra, strip_line("line").alias("_t")).where(F.col("_t") != "")
     t = F.col("_t")
     commas = F.length(t) - F.length(F.regexp_replace(t, ",", ""))
     first = F.substring_index(t, ",", 1)
@@ -134,6 +139,7 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     return staged.select(
         "path",
         "line_no",
+        *extra,
         user_id.alias("user_id"),
         F.when(commas >= 2, second).alias("event_type"),
         F.when(commas >= 3, payload).alias("event_data"),
@@ -148,7 +154,8 @@ def raw_log_lines(lines: DataFrame, message_column: str = "message") -> DataFram
     Lines are kept exactly, blank ones included; the caller names the target
     column and the table's other data columns are left null.
     """
-    return lines.select("path", "line_no", F.col("line").alias(message_column))
+    extra = [c for c in lines.columns if c not in ("path", "line_no", "line")]
+    return lines.select("path", "line_no", *extra, F.col("line").alias(message_column))
 
 
 def file_date_keys(path: Column, pattern: str) -> list[Column]:
