@@ -295,10 +295,10 @@ class Warehouse:
         """Insert rows (matched to the table's columns by name) into a table.
 
         Values are cast to the column types; with ``overwrite`` only the
-        partitions present in ``df`` are replaced.  With ``lenient`` a value
-        that does not fit its column becomes null and a data column missing
-        from ``df`` is null, as a schema-on-read text table would show them;
-        otherwise both are errors.  The rebalance hint lets adaptive
+        partitions present in ``df`` are replaced.  A data column missing
+        from ``df`` is stored as null.  With ``lenient`` a value that does not
+        fit its column becomes null, as a schema-on-read text table would
+        show it; otherwise it is an error.  The rebalance hint lets adaptive
         execution size the write tasks: a large partition is split over
         several files and small ones are packed together, so a hot partition
         neither lands in one task nor scatters into tiny files.
@@ -308,7 +308,7 @@ class Warehouse:
         present = set(df.columns)
 
         def value(n, t):
-            if n not in present and lenient:
+            if n not in present:
                 return F.lit(None).cast(t).alias(n)
             return (F.col(n).try_cast(t) if lenient else F.col(n).cast(t)).alias(n)
 
