@@ -95,6 +95,12 @@ FROM q WHERE rn = 1
 """
 
 
+STREAM_APP_STATE_SQL = (
+    "SELECT app_id, app_name, user_name, queue, app_type, state, final_status, progress, memory_mb, vcores, "
+    "started_at, finished_at, reported_at FROM (" + APP_CURRENT_STATE_SQL + ")"
+)
+
+
 def applications_by_state(reports: DataFrame, states=("FAILED", "FINISHED")) -> DataFrame:
     """Applications whose current state is one of ``states`` (exact match)."""
     cur = current_reports(reports)
