@@ -168,3 +168,31 @@ def run_error_signatures(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_stack_trace_blocks(spark: SparkSession, source_dir: str) -> DataFrame:
     return L.stack_trace_blocks(_t(spark, source_dir, "log_lines"))
+
+
+# -- models and graphs -----------------------------------------------------------
+def run_page_transition_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """PageRank of site pages over the weighted page transitions within sessions."""
+    from partlake.functions import json_object, json_string
+    from partlake.operators.graph import page_transitions, pagerank
+    from pyspark.sql import functions as F
+
+    events = _t(spark, source_dir, "user_events")
+    pages = events.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()).select(
+        json_string(json_object("event_data"), "page").alias("page")
+    ).where(F.col("page").isNotNull())
+    return pagerank(pages, page_transitions(events))
+
+
+def run_user_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Behaviour segments of users from their event mix and activity."""
+    from partlake.operators.ml import user_segments
+
+    return user_segments(_t(spark, source_dir, "user_events"))
+
+
+def run_app_failure_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failure probability of later applications from a model of earlier ones."""
+    from partlake.operators.ml import app_failure_classifier
+
+    return app_failure_classifier(_t(spark, source_dir, "app_reports"))
