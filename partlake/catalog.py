@@ -140,10 +140,11 @@ class Warehouse:
             return
         info = self.table_info(table, database)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table, database)}")
-        if info.location in self._made_locations:
+        made = S.qualify(self.spark, info.location) if info.location else None
+        if made in self._made_locations:
             fs, hpath = S._fs_and_path(self.spark, info.location)
             fs.delete(hpath, True)
-            self._made_locations.discard(info.location)
+            self._made_locations.discard(made)
 
     def create_partitioned_table(
         self,
@@ -182,7 +183,7 @@ class Warehouse:
         exists = self.table_exists(table, database)
         if exists and not replace:
             raise ValueError(f"table exists: {database}.{table}")
-        if loc and loc not in self._made_locations and S.list_data_files(self.spark, loc):
+        if loc and S.qualify(self.spark, loc) not in self._made_locations and S.list_data_files(self.spark, loc):
             raise ValueError(f"location holds files of another table: {loc}")
         self.create_database(database)
         if exists:
@@ -210,7 +211,7 @@ class Warehouse:
             stmt += f" TBLPROPERTIES ({props})"
         self.spark.sql(stmt)
         if loc:
-            self._made_locations.add(self.table_info(table, database).location)
+            self._made_locations.add(S.qualify(self.spark, self.table_info(table, database).location))
         return "replaced" if exists else "created"
 
     def table_info(self, table: str, database: str | None = "default") -> TableInfo:

@@ -37,19 +37,23 @@ def glob_to_regex(pattern: str) -> str:
     return "(?s)" + "".join(out)
 
 
+def _as_map(v: Column) -> Column:
+    return F.try_variant_get(v, "$", "map<string,variant>")
+
+
 def json_object(c) -> Column:
     """The payload parsed as a variant when it is a valid JSON object, else null.
 
     ``try_parse_json`` rejects cut-off, empty and duplicate-key documents;
-    the schema check rejects arrays and scalars.
+    the cast to a map rejects arrays and scalars.
     """
     v = F.try_parse_json(_col(c))
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    return F.when(_as_map(v).isNotNull(), v)
 
 
 def json_keys(c) -> Column:
-    """Distinct top-level keys of a valid JSON object payload, else null."""
-    return F.when(json_object(c).isNotNull(), F.array_distinct(F.json_object_keys(_col(c))))
+    """Top-level keys of a valid JSON object payload (each once), else null."""
+    return F.map_keys(_as_map(F.try_parse_json(_col(c))))
 
 
 def _field_type(obj: Column, key: str) -> Column:

@@ -49,6 +49,12 @@ def _fs_and_path(spark: SparkSession, path: str):
     return hpath.getFileSystem(conf), hpath
 
 
+def qualify(spark: SparkSession, path: str) -> str:
+    """``path`` as a fully qualified URI on its filesystem."""
+    fs, hpath = _fs_and_path(spark, path)
+    return str(fs.makeQualified(hpath).toString()).rstrip("/")
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs_and_path(spark, path)
     fs.mkdirs(hpath)

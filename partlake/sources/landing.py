@@ -41,7 +41,7 @@ def split_csv_fields(line: Column) -> Column:
     return F.transform(
         raw,
         lambda f: F.when(
-            f.rlike(r'^".*"$') & (F.length(f) >= 2),
+            f.rlike(r'^"(?:[^"]|"")*"$'),
             F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"'),
         ).otherwise(f),
     )
