@@ -89,6 +89,9 @@ class Warehouse:
         self.prefix = prefix.lower()
         self.location_root = location_root.rstrip("/") if location_root else None
         self._made_locations: set[str] = set()
+        # Column lists, format and location never change while a table
+        # exists, so they are looked up once per table.
+        self._info: dict[str, TableInfo] = {}
 
     # -- names -------------------------------------------------------------
     def db_name(self, database: str | None) -> str:
@@ -140,6 +143,7 @@ class Warehouse:
             return
         info = self.table_info(table, database)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table, database)}")
+        self._info.pop(self.qualified(table, database), None)
         made = S.qualify(self.spark, info.location) if info.location else None
         if made in self._made_locations:
             fs, hpath = S._fs_and_path(self.spark, info.location)
@@ -215,6 +219,9 @@ class Warehouse:
         return "replaced" if exists else "created"
 
     def table_info(self, table: str, database: str | None = "default") -> TableInfo:
+        key = self.qualified(table, database)
+        if key in self._info:
+            return self._info[key]
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table, database)}").collect()
         detail = {r.col_name: r.data_type for r in rows}
         cols = self.spark.catalog.listColumns(self.qualified(table, database))
@@ -222,7 +229,9 @@ class Warehouse:
         keys = [(c.name, c.dataType) for c in cols if c.isPartition]
         provider = (detail.get("Provider") or "").lower()
         fmt = {"csv": "textfile"}.get(provider, provider)
-        return TableInfo(self.db_name(database), table.strip().lower(), data, keys, fmt, detail.get("Location", ""))
+        info = TableInfo(self.db_name(database), table.strip().lower(), data, keys, fmt, detail.get("Location", ""))
+        self._info[key] = info
+        return info
 
     def partition_columns(self, table: str, database: str | None = "default") -> list[tuple[str, str]]:
         return self.table_info(table, database).partition_columns

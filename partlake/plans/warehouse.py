@@ -257,24 +257,28 @@ def replay_load_requests(
         .select("request_id", "database_name", "table_name", "path")
         .join(landing_lines, "path")
     )
+    # Only tables that receive requests are read and written; the list is catalog-sized.
+    targets = [(r.database_name, r.table_name) for r in accepted.select("database_name", "table_name").distinct().collect()]
     parsed: dict[tuple[str, str], DataFrame] = {}
-    added = None
-    for db, t in tables:
+    added = spark.createDataFrame([], "request_id bigint, rows_added bigint")
+    for db, t in targets:
         mine = req_lines.where((F.col("database_name") == db) & (F.col("table_name") == t)).drop(
             "database_name", "table_name"
         )
         rows = parse_for_table(t, mine)
         parsed[(db, t)] = rows
         n = rows.groupBy("request_id").agg(F.count(F.lit(1)).alias("rows_added"))
-        added = n if added is None else added.unionByName(n)
-    # Partition totals before the replay, per table.
+        added = added.unionByName(n)
+    # Partition totals before the replay, per target table.
     base = None
-    for db, t in tables:
+    for db, t in targets:
         counts = partition_counts(wh, db, t).select(
             F.lit(db).alias("database_name"), F.lit(t).alias("table_name"), "partition",
             F.col("row_count").alias("_base"),
         )
         base = counts if base is None else base.unionByName(counts)
+    if base is None:
+        base = spark.createDataFrame([], "database_name string, table_name string, partition string, _base bigint")
     order = ["requested_at", "request_id"]
     plan = (
         accepted.join(added, "request_id", "left")
@@ -302,8 +306,13 @@ def replay_load_requests(
         F.col("_last_ow").isNotNull().alias("_overwritten"),
         (F.col("_last_ow").isNull() | (F.col("_pos") >= F.col("_last_ow"))).alias("_keep"),
     )
-    # Only tables that receive requests are written; the list is catalog-sized.
-    targets = [(r.database_name, r.table_name) for r in plan.select("database_name", "table_name").distinct().collect()]
+    # Rows each table receives, split by overwrite and append: a few numbers.
+    volume = {
+        (r.database_name, r.table_name, r._overwritten): r._rows
+        for r in survivors.join(plan.select("request_id", "rows_added"), "request_id")
+        .where("_keep").groupBy("database_name", "table_name", "_overwritten")
+        .agg(F.sum("rows_added").alias("_rows")).collect()
+    }
     for db, t in targets:
         mine = survivors.where((F.col("database_name") == db) & (F.col("table_name") == t))
         asked = mine.where("create_partition")
@@ -314,8 +323,10 @@ def replay_load_requests(
             "*", *[F.get(F.col("_vals"), i).alias(k) for i, k in enumerate(keys)]
         )
         over = rows.where("_overwritten")
-        wh.insert(over, t, db, overwrite=True, lenient=True)
-        wh.insert(rows.where(~F.col("_overwritten")), t, db, overwrite=False, lenient=True)
+        if volume.get((db, t, True)):
+            wh.insert(over, t, db, overwrite=True, lenient=True)
+        if volume.get((db, t, False)):
+            wh.insert(rows.where(~F.col("_overwritten")), t, db, overwrite=False, lenient=True)
         # Overwritten partitions whose surviving requests hold no rows end empty but listed.
         emptied = (
             mine.where("_overwritten").groupBy("partition", "_vals").agg(F.count(F.lit(1)).alias("_n"))
