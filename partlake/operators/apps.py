@@ -134,27 +134,71 @@ APP_FAILURE_RATE_SQL = (
 )
 
 
-def _exact_percentiles(values: DataFrame, keys: list[str], value: str, probs: dict[str, float]) -> DataFrame:
-    """Exact discrete percentiles per group without sorting raw rows together.
+# Groups up to this size are ranked whole; larger ones only inside a band.
+EXACT_RANK_ROWS = 200_000
+# Rank accuracy of the sketch that places the bands (error <= n / accuracy).
+BAND_ACCURACY = 10_000
+
+
+def _join_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on ``keys`` where null matches null (a null key is a group)."""
+    r = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        term = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = term if cond is None else cond & term
+    return left.join(r, cond).drop(*[f"_r_{k}" for k in keys])
 
-    The p-th percentile is the smallest value v with at least p of the
-    group's values <= v, i.e. the value at rank ceil(p * n).  Values are
-    first counted per (group, value); a cumulative window then runs over
-    distinct values only.
+
+def _exact_percentiles(values: DataFrame, keys: list[str], value: str, probs: dict[str, float]) -> DataFrame:
+    """Exact discrete percentiles per group without sorting a large group.
+
+    The p-th percentile is the value at rank ceil(p * n) in ascending order.
+    A quantile sketch per group (``percentile_approx``) brackets that rank
+    between two values whose ranks differ by a few thousandths of n; only
+    the values inside the bracket are ranked exactly, after counting those
+    below it.  Groups of at most ``EXACT_RANK_ROWS`` values are ranked
+    whole.  No task ever sorts more than a band of one group.
     """
     from pyspark.sql import Window
 
-    counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    w_all = Window.partitionBy(*keys)
-    w_cum = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counts.select(
-        *keys, value, F.sum("_c").over(w_cum).alias("_cum"), F.sum("_c").over(w_all).alias("_n")
+    margin = 3.0 / BAND_ACCURACY
+    names = list(probs)
+    edges = []
+    for name in names:
+        p = probs[name]
+        edges += [max(0.0, p - margin), min(1.0, p + margin)]
+    stats = values.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx(value, edges, BAND_ACCURACY).alias("_edges")
+    )
+    whole = F.col("_n") <= EXACT_RANK_ROWS
+    bands = F.array(*[
+        F.struct(
+            F.lit(name).alias("p"),
+            F.when(whole, F.lit(None)).otherwise(F.col("_edges")[2 * i]).cast("double").alias("lo"),
+            F.when(whole, F.lit(None)).otherwise(F.col("_edges")[2 * i + 1]).cast("double").alias("hi"),
+            F.ceil(F.col("_n") * F.lit(probs[name])).alias("k"),
+        )
+        for i, name in enumerate(names)
+    ])
+    tagged = _join_keys(values, stats.select(*keys, "_n", bands.alias("_b")), keys).select(
+        *keys, value, "_n", F.explode("_b").alias("b")
+    )
+    v = F.col(value)
+    lo, hi = F.col("b.lo"), F.col("b.hi")
+    below = tagged.groupBy(*keys, F.col("b.p").alias("p")).agg(
+        F.count(F.when(lo.isNotNull() & (v < lo), 1)).alias("_below")
+    )
+    inside = tagged.where((lo.isNull() | (v >= lo)) & (hi.isNull() | (v <= hi))).select(
+        *keys, value, "_n", F.col("b.p").alias("p"), F.col("b.k").alias("k")
+    )
+    w = Window.partitionBy(*keys, "p").orderBy(value)
+    ranked = _join_keys(inside, below, [*keys, "p"]).withColumn("_r", F.row_number().over(w) + F.col("_below"))
+    picked = ranked.where(F.col("_r") == F.col("k")).select(*keys, "p", value, "_n")
+    return picked.groupBy(*keys).agg(
+        F.max("_n").alias("n"),
+        *[F.max(F.when(F.col("p") == name, F.col(value))).alias(name) for name in names],
     )
-    aggs = [F.count(F.lit(1)).alias("_distinct"), F.max("_n").alias("n")]
-    for name, p in probs.items():
-        need = F.ceil(F.col("_n") * F.lit(p))
-        aggs.append(F.min(F.when(F.col("_cum") >= need, F.col(value))).alias(name))
-    return ranked.groupBy(*keys).agg(*aggs).drop("_distinct")
 
 
 def app_duration_percentiles(reports: DataFrame) -> DataFrame:

@@ -35,9 +35,14 @@ def previous_value(
     ``bucket`` must never decrease as ``order`` increases.  Rows that tie
     on ``order`` see each other in an unspecified but consistent order.
     """
+    w = Window.partitionBy(*keys, bucket).orderBy(*order)
+    if order == [value]:
+        # The carried value is the order key itself: plain max and lag.
+        carry = _carry(df, keys, bucket, F.col(value), "_prev_bucket")
+        joined = df.join(carry, [*keys, bucket])
+        return joined.withColumn(out, F.coalesce(F.lag(value).over(w), F.col("_prev_bucket"))).drop("_prev_bucket")
     packed = F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))
     carry = _carry(df, keys, bucket, packed, "_prev_bucket")
-    w = Window.partitionBy(*keys, bucket).orderBy(*order)
     joined = df.join(carry, [*keys, bucket])
     return joined.withColumn(
         out, F.coalesce(F.lag(packed).over(w), F.col("_prev_bucket")).getField("_v")
