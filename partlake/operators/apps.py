@@ -78,6 +78,39 @@ def merge_current_state(current: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
+def upsert_current_state(wh, table: str, reports: DataFrame, buckets: int = 64) -> None:
+    """Upsert the current report of each application into a keyed state table.
+
+    The table holds one row per app_id (the thirteen report columns and
+    ``reports``) and is partitioned by a hash bucket of app_id; only the
+    buckets the input touches are rewritten.  A stored row is replaced only
+    by a later report, and ``reports`` keeps the larger count, so running it
+    again over the same reports changes nothing.
+    """
+    from partlake import session as S
+
+    bucket = F.pmod(F.xxhash64("app_id"), F.lit(buckets)).cast("int")
+    if not wh.table_exists(table):
+        wh.create_partitioned_table(
+            table,
+            "app_id string, app_name string, user_name string, queue string, app_type string, state string, "
+            "final_status string, progress double, memory_mb int, vcores int, started_at timestamp_ntz, "
+            "finished_at timestamp_ntz, reported_at timestamp_ntz, reports bigint",
+            "bucket int",
+        )
+    new = current_reports(reports).withColumn("bucket", bucket)
+    old = wh.table(table).join(new.select("bucket").distinct(), "bucket", "left_semi")
+    both = old.select(*REPORT_COLUMNS, "reports").unionByName(new.select(*REPORT_COLUMNS, "reports"))
+    merged = both.groupBy("app_id").agg(F.max(_ordering_struct()).alias("_cur"), F.max("reports").alias("reports"))
+    merged = merged.select(
+        *[F.col("_cur").getField(c).alias(c) if c != "reported_at" else F.col("_cur._t").alias(c)
+          for c in REPORT_COLUMNS],
+        "reports",
+    ).withColumn("bucket", bucket)
+    S.ensure_checkpoint_dir(wh.spark)
+    wh.insert(merged.checkpoint(eager=True), table, overwrite=True)
+
+
 APP_CURRENT_STATE_SQL = """
 WITH d AS (SELECT DISTINCT * FROM app_reports),
 r AS (

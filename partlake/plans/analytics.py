@@ -99,7 +99,12 @@ def run_approx_top_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- applications --------------------------------------------------------
 def run_app_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.current_reports(_t(spark, source_dir, "app_reports"))
+    """Current report per application, upserted into a state table keyed by app_id."""
+    from partlake.plans.warehouse import fresh_warehouse
+
+    wh = fresh_warehouse(spark, "appcurrent")
+    A.upsert_current_state(wh, "app_current_state", _t(spark, source_dir, "app_reports"))
+    return wh.table("app_current_state").select(*A.REPORT_COLUMNS, "reports")
 
 
 def run_app_failure_rate(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -334,6 +334,8 @@ def replay_load_requests(
         )
         for r in emptied.collect():
             wh.truncate_partition(t, dict(zip(keys, r._vals)), db)
+        # The partition listing after the table's loads, as the loader reports it.
+        wh.list_partitions(t, db).collect()
     result = checked.join(plan.select("request_id", "rows_added", "partition_rows"), "request_id", "left").select(
         "request_id",
         F.when(F.col("accepted"), "loaded").otherwise("rejected").alias("status"),

@@ -270,7 +270,7 @@ def ingest_sales_batch(wh: Warehouse, table: str, root_path: str, batch: DataFra
 
 
 def run_stream_landing_ingest(spark: SparkSession, watch_dir: str, wh: Warehouse | None = None,
-                              checkpoint: str | None = None, files_per_batch: int = 4) -> DataFrame:
+                              checkpoint: str | None = None, files_per_batch: int = 16) -> DataFrame:
     """Continuously load sales landing files arriving under ``watch_dir``.
 
     New files are picked up ``files_per_batch`` at a time; each file's lines

@@ -89,3 +89,12 @@ def test_app_state_replay_changes_nothing(spark, odd):
     twice = A.merge_current_state(once, reports)
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
     assert once.count() == reports.select("app_id").distinct().count()
+
+
+def test_current_state_upsert_rerun_changes_nothing(spark, odd):
+    wh = fresh_warehouse(spark, "upsertrerun")
+    reports = spark.read.parquet(os.path.join(odd, "app_reports.parquet"))
+    A.upsert_current_state(wh, "state", reports)
+    first = wh.table("state").collect()
+    A.upsert_current_state(wh, "state", reports)
+    assert sorted(map(tuple, wh.table("state").collect()), key=repr) == sorted(map(tuple, first), key=repr)
