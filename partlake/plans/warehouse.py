@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from partlake import session as S
 from partlake.catalog import Warehouse, quote_ident, sql_literal
 from partlake.functions.spec import spec_text_column, spec_values
-from partlake.plans.staging import LAYOUTS
 from partlake.sources import read_source
 from partlake.sources.landing import parse_event_lines, parse_sales_lines, raw_log_lines
 
@@ -421,8 +420,3 @@ def run_load_requests_run(spark: SparkSession, source_dir: str) -> DataFrame:
         wh, read_source(spark, source_dir, "load_requests"), read_source(spark, source_dir, "landing_lines"),
         tables, log_table=log,
     )
-
-
-__all__ = [
-    "LAYOUTS", "create_tables_from_definitions", "register_partitions", "preflight", "replay_load_requests",
-]

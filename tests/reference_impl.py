@@ -79,12 +79,16 @@ def parse_sales(line: str):
     if text == "":
         return None
     f = split_csv(text)
-    get = lambda i: f[i] if i < len(f) else None
+    def get(i):
+        return f[i] if i < len(f) else None
+
+    def nul(v):
+        return None if v is None or v == NULL_TOKEN else v
+
     id_v, id_bad = _whole(get(0))
     am_v, am_bad = _decimal(get(2))
     id_bad = id_bad and get(0) != ""
     am_bad = am_bad and get(2) != ""
-    nul = lambda v: None if v is None or v == NULL_TOKEN else v
     return id_v, nul(get(1)), am_v, nul(get(3)), len(f) != 4 or id_bad or am_bad
 
 
