@@ -340,11 +340,27 @@ def replay_load_requests(
         F.when(F.col("accepted"), "loaded").otherwise("rejected").alias("status"),
         F.when(F.col("accepted"), F.coalesce("rows_added", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("rows_added"),
         F.when(F.col("accepted"), F.col("partition_rows")).cast("bigint").alias("partition_rows"),
+        "database_name", "table_name", "partition", "mode", "requested_at", "reason",
     )
     if log_table:
         result.write.mode("append").saveAsTable(log_table)
-        return spark.table(log_table)
-    return result
+        result = spark.table(log_table)
+    return result.select("request_id", "status", "rows_added", "partition_rows")
+
+
+def load_history(spark: SparkSession, log_table: str) -> DataFrame:
+    """Applied loads per table and partition in the order they ran.
+
+    Read from the load log that :func:`replay_load_requests` keeps: each
+    loaded request with its mode, rows added and the partition's total
+    right after it.
+    """
+    return (
+        spark.table(log_table).where(F.col("status") == "loaded")
+        .select("database_name", "table_name", "partition", "requested_at", "request_id", "mode",
+                "rows_added", "partition_rows")
+        .orderBy("database_name", "table_name", "partition", "requested_at", "request_id")
+    )
 
 
 # -- jobs over an extract folder -----------------------------------------------
@@ -409,14 +425,24 @@ def run_load_preflight(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def run_load_requests_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Replay all load requests into tables that start with the stored extracts."""
-    wh, _, tables = _defs_and_tables(spark, source_dir, "replay")
+def _replayed(spark: SparkSession, source_dir: str, label: str) -> tuple[DataFrame, str]:
+    wh, _, tables = _defs_and_tables(spark, source_dir, label)
     load_extract(wh, spark, source_dir, "sales_data", "default")
     load_extract(wh, spark, source_dir, "user_events", "analytics")
     wh.create_database("ops")
     log = wh.qualified("load_log", "ops")
-    return replay_load_requests(
+    out = replay_load_requests(
         wh, read_source(spark, source_dir, "load_requests"), read_source(spark, source_dir, "landing_lines"),
         tables, log_table=log,
     )
+    return out, log
+
+
+def run_load_requests_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replay all load requests into tables that start with the stored extracts."""
+    return _replayed(spark, source_dir, "replay")[0]
+
+
+def run_load_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The replayed loads in order per table and partition, from the load log."""
+    return load_history(spark, _replayed(spark, source_dir, "history")[1])

@@ -14,7 +14,7 @@ DECIMAL = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
 
 
 def strip_line(line: str) -> str:
-    if line.startswith("﻿"):
+    if line.startswith("\ufeff"):
         line = line[1:]
     if line.endswith("\r"):
         line = line[:-1]

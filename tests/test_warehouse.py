@@ -254,3 +254,33 @@ def test_demo_months_load_and_roll_up(spark):
         first = lines.where(name.startswith(f"sales_{r.year}_{r.month:02d}_")).agg(F.min("path")).first()[0]
         n = sum(1 for x in lines.where(F.col("path") == first).collect() if parse_sales(x.line) is not None)
         assert r.record_count == n
+
+
+def test_load_history_follows_the_replay(spark):
+    d = _dir("sf0.01")
+    hist = W.run_load_history(spark, d).collect()
+    assert hist and all(r.mode in ("append", "overwrite") for r in hist)
+    by_part = defaultdict(list)
+    for r in hist:
+        by_part[(r.database_name, r.table_name, r.partition)].append(r)
+    for rows in by_part.values():
+        for prev, cur in zip(rows, rows[1:]):
+            if cur.mode == "append":
+                assert cur.partition_rows == prev.partition_rows + cur.rows_added
+            else:
+                assert cur.partition_rows == cur.rows_added
+
+
+def test_replay_rerun_loads_nothing_twice(spark):
+    d = _dir("sf0.01")
+    wh, _, tables = W._defs_and_tables(spark, d, "rerun")
+    W.load_extract(wh, spark, d, "sales_data", "default")
+    wh.create_database("ops")
+    log = wh.qualified("load_log", "ops")
+    reqs = spark.read.parquet(f"{d}/load_requests.parquet")
+    lines = spark.read.parquet(f"{d}/landing_lines.parquet")
+    first = sorted(map(tuple, W.replay_load_requests(wh, reqs, lines, tables, log_table=log).collect()))
+    counts = sorted(map(tuple, W.partition_counts(wh, "default", "sales_data").collect()))
+    second = sorted(map(tuple, W.replay_load_requests(wh, reqs, lines, tables, log_table=log).collect()))
+    assert second == first
+    assert sorted(map(tuple, W.partition_counts(wh, "default", "sales_data").collect())) == counts
