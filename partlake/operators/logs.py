@@ -249,7 +249,7 @@ def stack_trace_blocks(log_lines: DataFrame, block: int = LINE_BLOCK) -> DataFra
         "path", "line_no", "line",
         F.floor(F.col("line_no") / block).alias("_blk"),
         F.when(is_timed_line("line") | (F.col("line") == ""), F.col("line_no")).alias("_brk"),
-    )
+    ).repartition("path", "_blk")
     owned = running_max(marked, ["path"], "_blk", "line_no", "_brk", "_head")
     heads = marked.where(is_error_line("line")).select(
         "path", F.col("line_no").alias("_head"), F.col("line").alias("head")
