@@ -52,7 +52,9 @@ def _ordering_struct() -> F.Column:
 def current_reports(reports: DataFrame) -> DataFrame:
     """One row per app_id: the current snapshot plus ``reports``, the number
     of distinct snapshots (an identical repeat counts once)."""
-    distinct_rows = reports.select(*REPORT_COLUMNS).dropDuplicates()
+    # One hash partitioning by app_id serves both the de-duplication and the
+    # per-application aggregate; an application has only a few snapshots.
+    distinct_rows = reports.select(*REPORT_COLUMNS).repartition("app_id").dropDuplicates()
     latest = distinct_rows.groupBy("app_id").agg(
         F.max(_ordering_struct()).alias("_cur"), F.count(F.lit(1)).alias("reports")
     )
