@@ -183,10 +183,11 @@ def test_load_replay_matches_sequential_replay(spark):
         assert out[r.request_id] == ("loaded", added, state[key]), r.request_id
 
 
-def test_single_loads(spark):
-    wh = fresh_warehouse(spark, "loads")
+@pytest.mark.parametrize("fmt", ["parquet", "orc", "textfile"])
+def test_single_loads(spark, fmt):
+    wh = fresh_warehouse(spark, "loads" + fmt)
     wh.create_partitioned_table("sales", "id bigint, product string, amount double, sale_date string",
-                                "year int, month int")
+                                "year int, month int", format=fmt)
     # Made-up landing lines: five good rows, then one bad row.
     good = spark.createDataFrame([("/in/a.csv", i, f"{i},P{i},{i}.50,2024-01-0{i}") for i in range(1, 6)],
                                  "path string, line_no int, line string")
@@ -284,3 +285,23 @@ def test_replay_rerun_loads_nothing_twice(spark):
     second = sorted(map(tuple, W.replay_load_requests(wh, reqs, lines, tables, log_table=log).collect()))
     assert second == first
     assert sorted(map(tuple, W.partition_counts(wh, "default", "sales_data").collect())) == counts
+
+
+def test_file_readers(spark):
+    from partlake.sources.files import read_delimited, read_payload_delimited, read_raw_lines
+
+    folder = tempfile.mkdtemp(prefix="run-readers-")
+    # Made-up input: headerless rows, and event rows whose payload holds commas.
+    with open(os.path.join(folder, "sales.csv"), "w") as fh:
+        fh.write("1,Product A,100.50,2024-01-15\n2,Product B,250.75,2024-01-16\n")
+    with open(os.path.join(folder, "events.csv"), "w") as fh:
+        fh.write('2,click,{"page":"home","element":"button"},1705305660\n7,view,{"page":"checkout"},1705392120\n')
+    sales = read_delimited(spark, os.path.join(folder, "sales.csv"),
+                           "id int, product string, amount double, sale_date string").collect()
+    assert [tuple(r) for r in sales] == [(1, "Product A", 100.5, "2024-01-15"), (2, "Product B", 250.75, "2024-01-16")]
+    ev = read_payload_delimited(spark, os.path.join(folder, "events.csv"),
+                                "user_id int, event_type string, event_data string, timestamp bigint", "event_data")
+    assert [tuple(r) for r in ev.collect()] == [
+        (2, "click", '{"page":"home","element":"button"}', 1705305660), (7, "view", '{"page":"checkout"}', 1705392120)]
+    raw = read_raw_lines(spark, os.path.join(folder, "events.csv"), "message").collect()
+    assert len(raw) == 2 and raw[0].message.startswith("2,click,")
