@@ -262,3 +262,89 @@ def run_sql_session(spark: SparkSession, source_dir: str) -> DataFrame:
         f"      FROM `{db}`.user_events GROUP BY 1, 2) e "
         f"ON s.year = e.year AND s.month = e.month",
     ])
+
+
+# -- loading landing files in bulk ----------------------------------------------
+def sales_landing_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every sales landing line parsed, with the partition keys from its file name."""
+    lines = read_source(spark, source_dir, "landing_lines").where(
+        F.substring_index("path", "/", -1).rlike(SALES_FILE_RE)
+    )
+    y, m = file_date_keys(F.col("path"), SALES_FILE_RE)
+    return parse_sales_lines(lines).withColumn("year", y).withColumn("month", m)
+
+
+def _stored_sales(spark: SparkSession, source_dir: str, label: str):
+    wh = fresh_warehouse(spark, label)
+    columns, keys, _ = LAYOUTS["sales_data"]
+    wh.create_partitioned_table("sales_data", columns, keys)
+    wh.insert(read_source(spark, source_dir, "sales_data"), "sales_data")
+    return wh
+
+
+LOAD_APPEND_SQL = r"""
+WITH l AS (
+  SELECT path, regexp_replace(regexp_replace(line, '^\x{FEFF}', ''), '\r$', '') AS t FROM landing_lines
+  WHERE regexp_matches(regexp_extract(path, '[^/]*$'), '^sales_[0-9]{4}_[0-9]{2}_')),
+f AS (SELECT CAST(regexp_extract(regexp_extract(path, '[^/]*$'), '^sales_([0-9]{4})_([0-9]{2})_', 1) AS INTEGER) AS y,
+             CAST(regexp_extract(regexp_extract(path, '[^/]*$'), '^sales_([0-9]{4})_([0-9]{2})_', 2) AS INTEGER) AS m,
+             count(*) AS n FROM l WHERE t <> '' GROUP BY 1, 2),
+b AS (SELECT year AS y, month AS m, count(*) AS n FROM sales_data GROUP BY 1, 2)
+SELECT 'sales_data' AS table_name, 'year=' || y || '/month=' || m AS partition, CAST(sum(n) AS BIGINT) AS row_count
+FROM (SELECT * FROM b UNION ALL SELECT * FROM f) GROUP BY y, m
+"""
+
+
+def run_load_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append every sales landing file to the month its name gives; partition totals after."""
+    from partlake.plans.warehouse import partition_counts
+
+    wh = _stored_sales(spark, source_dir, "append")
+    wh.insert(sales_landing_rows(spark, source_dir), "sales_data", lenient=True)
+    return partition_counts(wh, "default", "sales_data")
+
+
+def run_load_overwrite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Overwrite each month named by a landing file with its last file; other months keep their rows."""
+    from partlake.plans.warehouse import partition_counts
+
+    wh = _stored_sales(spark, source_dir, "overwrite")
+    rows = sales_landing_rows(spark, source_dir)
+    last = rows.groupBy("year", "month").agg(F.max("path").alias("path"))
+    wh.insert(rows.join(last, ["year", "month", "path"], "left_semi"), "sales_data", overwrite=True, lenient=True)
+    return partition_counts(wh, "default", "sales_data")
+
+
+def run_load_create_partition(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Register every month named by a landing file first, then load only files
+    without bad lines: months whose files were all refused exist, empty."""
+    from partlake.plans.warehouse import partition_counts
+
+    wh = _stored_sales(spark, source_dir, "createpart")
+    rows = sales_landing_rows(spark, source_dir)
+    # The months named by file names reach the driver as DDL: one row each.
+    for r in rows.select("year", "month").distinct().collect():
+        wh.add_partition("sales_data", {"year": r.year, "month": r.month})
+    refused = rows.where("bad").select("path").distinct()
+    wh.insert(rows.join(refused, "path", "left_anti"), "sales_data", lenient=True)
+    return partition_counts(wh, "default", "sales_data")
+
+
+def run_load_staged(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each sales landing file loaded two ways: refused whole when it holds a bad
+    line, or loaded with bad fields as null.  One row per file."""
+    rows = sales_landing_rows(spark, source_dir)
+    per_file = rows.groupBy("path", "year", "month").agg(
+        F.count(F.lit(1)).alias("lines"), F.count(F.when(F.col("bad"), 1)).alias("bad_lines")
+    )
+    strict = _stored_sales(spark, source_dir, "strict")
+    lenient = _stored_sales(spark, source_dir, "lenient")
+    clean = per_file.where(F.col("bad_lines") == 0).select("path")
+    strict.insert(rows.join(clean, "path", "left_semi"), "sales_data", lenient=True)
+    lenient.insert(rows, "sales_data", lenient=True)
+    return per_file.select(
+        "path", F.concat(F.lit("year="), F.col("year"), F.lit("/month="), F.col("month")).alias("partition"),
+        "lines", "bad_lines",
+        F.when(F.col("bad_lines") == 0, "loaded").otherwise("refused").alias("on_error_fail"),
+        F.col("lines").alias("on_error_null_rows"),
+    )

@@ -54,7 +54,8 @@ def create_tables_from_definitions(wh: Warehouse, defs: DataFrame) -> DataFrame:
             status = wh.create_partitioned_table(
                 name, r.columns, r.partition_columns, database=db, format=r.format or "",
                 location=r.location, replace=bool(r.replace_existing), comment=r.comment,
-                properties={"created_by": r.created_by} if r.created_by is not None else None,
+                properties={k: str(v) for k, v in (("created_by", r.created_by), ("created_at", r.created_at))
+                            if v is not None} or None,
             )
             wh.describe_table(name, db)
             wh.list_partitions(name, db).count()
@@ -446,3 +447,81 @@ def run_load_requests_run(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_load_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The replayed loads in order per table and partition, from the load log."""
     return load_history(spark, _replayed(spark, source_dir, "history")[1])
+
+
+
+# -- single catalog operations over the definitions -------------------------------
+def _definition_databases(spark: SparkSession, source_dir: str) -> list[str]:
+    # Database names of the definitions: catalog metadata, a handful of rows.
+    rows = read_source(spark, source_dir, "table_defs").select(
+        F.lower(F.trim(F.coalesce("database_name", F.lit("default")))).alias("db")
+    ).distinct().collect()
+    return sorted(r.db for r in rows)
+
+
+def run_create_database(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Create every database the definitions name, twice: creation is idempotent."""
+    wh = fresh_warehouse(spark, "createdb")
+    for db in _definition_databases(spark, source_dir):
+        wh.create_database(db)
+        wh.create_database(db)
+    return wh.list_databases()
+
+
+def run_use_database(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Switch to each database of the created tables and list tables by unqualified names.
+
+    The session's current database is restored afterwards.
+    """
+    wh, _, tables = _defs_and_tables(spark, source_dir, "usedb")
+    current = spark.catalog.currentDatabase()
+    rows = []
+    try:
+        for db in sorted({db for db, _ in tables}):
+            wh.use_database(db)
+            names = [t.name for t in spark.catalog.listTables() if not t.isTemporary]
+            rows.append((db, spark.catalog.currentDatabase() == wh.db_name(db), len(names)))
+    finally:
+        spark.catalog.setCurrentDatabase(current)
+    return spark.createDataFrame(rows, "database_name string, is_current boolean, tables bigint")
+
+
+def run_drop_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drop every created table, and one that does not exist (no error)."""
+    wh, _, tables = _defs_and_tables(spark, source_dir, "drop")
+    rows = []
+    for db, t in tables + [("default", "no_such_table")]:
+        existed = wh.table_exists(t, db)
+        wh.drop_table(t, db)
+        rows.append((db, t, existed, wh.table_exists(t, db)))
+    return spark.createDataFrame(rows, "database_name string, table_name string, existed boolean, exists_after boolean")
+
+
+def run_table_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each created table keeps its data: the declared folder or the
+    warehouse default ``<database>.db/<table>``, shown below the warehouse root."""
+    wh, results, tables = _defs_and_tables(spark, source_dir, "location")
+    declared = {}
+    for r in read_source(spark, source_dir, "table_defs").orderBy("def_id").collect():
+        declared[((r.database_name or "default").strip().lower(), (r.table_name or "").strip().lower())] = r.location
+    root = S.qualify(spark, wh.location_root)
+    rows = []
+    for db, t in tables:
+        loc = S.qualify(spark, wh.table_info(t, db).location)
+        rows.append((db, t, declared.get((db, t)), declared.get((db, t)) is None,
+                     loc[len(root):] if loc.startswith(root) else loc))
+    return spark.createDataFrame(
+        rows, "database_name string, table_name string, declared_location string, default_location boolean, "
+              "location string")
+
+
+def run_table_properties(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Comment and properties recorded on each created table."""
+    wh, _, tables = _defs_and_tables(spark, source_dir, "props")
+    rows = []
+    for db, t in tables:
+        desc = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {wh.qualified(t, db)}").collect()}
+        props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {wh.qualified(t, db)}").collect()}
+        rows.append((db, t, desc.get("Comment"), props.get("created_by"), props.get("created_at")))
+    return spark.createDataFrame(
+        rows, "database_name string, table_name string, comment string, created_by string, created_at string")

@@ -305,3 +305,39 @@ def test_file_readers(spark):
         (2, "click", '{"page":"home","element":"button"}', 1705305660), (7, "view", '{"page":"checkout"}', 1705392120)]
     raw = read_raw_lines(spark, os.path.join(folder, "events.csv"), "message").collect()
     assert len(raw) == 2 and raw[0].message.startswith("2,click,")
+
+
+def test_catalog_operations(spark):
+    d = _dir("sf0.01")
+    assert sorted(r.database_name for r in W.run_create_database(spark, d).collect()) == [
+        "analytics", "default", "demo_db", "reporting"]
+    use = {r.database_name: (r.is_current, r.tables) for r in W.run_use_database(spark, d).collect()}
+    assert use["analytics"] == (True, 3) and all(v[0] for v in use.values())
+    dropped = W.run_drop_table(spark, d).collect()
+    assert all(not r.exists_after for r in dropped) and [r.existed for r in dropped][-1] is False
+    loc = {(r.database_name, r.table_name): r for r in W.run_table_location(spark, d).collect()}
+    assert loc[("demo_db", "user_events")].location.endswith("/warehouse/demo_db.db/user_events")
+    assert loc[("default", "sales_data")].default_location
+    props = {(r.database_name, r.table_name): r for r in W.run_table_properties(spark, d).collect()}
+    assert props[("default", "sales_data")].comment == "Partitioned sales"
+    assert props[("default", "sales_data")].created_by == "create-script"
+
+
+def test_bulk_loads(spark):
+    from tests.oracle import assert_same_rows
+
+    d = _dir("sf0.01")
+    assert_same_rows(PT.run_load_append(spark, d), d, PT.LOAD_APPEND_SQL)
+    staged = PT.run_load_staged(spark, d).collect()
+    assert {r.on_error_fail for r in staged} == {"loaded", "refused"}
+    assert all((r.bad_lines == 0) == (r.on_error_fail == "loaded") for r in staged)
+    created = {r.partition: r.row_count for r in PT.run_load_create_partition(spark, d).collect()}
+    assert all(r.partition in created for r in staged)
+    over = {r.partition: r.row_count for r in PT.run_load_overwrite(spark, d).collect()}
+    rows = PT.sales_landing_rows(spark, d).collect()
+    last = {}
+    for r in rows:
+        key = f"year={r.year}/month={r.month}"
+        last[key] = max(last.get(key, ""), r.path)
+    for key, path in last.items():
+        assert over[key] == sum(1 for r in rows if r.path == path)
