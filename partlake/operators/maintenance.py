@@ -72,7 +72,7 @@ def write_bucketed(df: DataFrame, table: str, partition_by: list[str], bucket_co
     ``bucket_cols`` so that grouping or joining on them needs no shuffle.
 
     Rows with equal bucket keys share a bucket file in each partition (one
-    hot key fills one bucket per partition).  Spark's bucketing, not Hive's.
+    hot key fills one bucket per partition).  Uses Spark's own bucket layout.
     """
     (
         df.repartition(buckets, *bucket_cols)

@@ -1,4 +1,4 @@
-"""Plain-Python reference implementations used to check the Spark jobs.
+"""Plain-Python versions of the rules, used to check the Spark jobs.
 
 They follow the written rules line by line with no attempt at speed, over
 the small inputs the tests use.

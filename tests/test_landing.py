@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from partlake.sources.landing import parse_event_lines, parse_sales_lines
-from tests.reference_impl import parse_event, parse_sales
+from tests.plain_python import parse_event, parse_sales
 
 # Made-up landing lines covering the dirty cases: quotes, doubled quotes,
 # padding, \N, short and long rows, bad numbers, byte order mark, CR, blank.
@@ -56,10 +56,10 @@ def _same(a, b):
     return a == b
 
 
-def _check(rows, reference, lines):
+def _check(rows, expected_fn, lines):
     want = {}
     for p, n, line in lines:
-        r = reference(line)
+        r = expected_fn(line)
         if r is not None:
             want[(p, n)] = r
     got = {(r.path, r.line_no): tuple(r)[2:] for r in rows}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from partlake.operators.ml import area_under_roc
 from partlake.plans import analytics as PA
-from tests.reference_impl import pagerank
+from tests.plain_python import pagerank
 
 
 def _dir(name):

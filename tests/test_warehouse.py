@@ -16,7 +16,7 @@ from partlake.plans import tables as PT
 from partlake.plans import warehouse as W
 from partlake.plans.loading import LoadError, load_partition, partition_row_count
 from partlake.plans.warehouse import fresh_warehouse
-from tests.reference_impl import parse_event, parse_sales
+from tests.plain_python import parse_event, parse_sales
 
 
 def _dir(name):
@@ -121,7 +121,7 @@ def test_register_partitions_statuses(spark):
     assert {"year=2024/month=7", "year=2025/month=2"} <= listed
 
 
-def _preflight_reference(spark, d, keys):
+def _preflight_expected(spark, d, keys):
     lines = spark.read.parquet(f"{d}/landing_lines.parquet")
     paths = {r.path for r in lines.select("path").distinct().collect()}
     out = {}
@@ -152,14 +152,14 @@ def test_preflight(spark, scale):
     got = {r.request_id: tuple(r)[1:] for r in W.preflight(
         wh, spark.read.parquet(f"{d}/load_requests.parquet"), spark.read.parquet(f"{d}/landing_lines.parquet"),
         tables).collect()}
-    assert got == _preflight_reference(spark, d, _catalog_keys(wh, tables))
+    assert got == _preflight_expected(spark, d, _catalog_keys(wh, tables))
 
 
 def test_load_replay_matches_sequential_replay(spark):
     d = _dir("sf0.01")
     out = {r.request_id: tuple(r)[1:] for r in W.run_load_requests_run(spark, d).collect()}
     wh, _, tables = W._defs_and_tables(spark, d, "replaycheck")
-    checked = _preflight_reference(spark, d, _catalog_keys(wh, tables))
+    checked = _preflight_expected(spark, d, _catalog_keys(wh, tables))
     lines = defaultdict(list)
     for r in spark.read.parquet(f"{d}/landing_lines.parquet").collect():
         lines[r.path].append(r.line)
