@@ -73,9 +73,18 @@ def write_bucketed(df: DataFrame, table: str, partition_by: list[str], bucket_co
 
     Rows with equal bucket keys share a bucket file in each partition (one
     hot key fills one bucket per partition).  Uses Spark's own bucket layout.
+
+    Rows are rebalanced by (bucket number, partition values), the bucket
+    number being the one the writer assigns (``pmod(hash(cols), n)``): a
+    bucket file of a partition is written by one task, a hot key's rows are
+    spread over as many tasks as it has partitions, and adaptive execution
+    still splits an oversized (bucket, partition) group or packs small ones.
     """
+    bucket_id = F.pmod(F.hash(*[F.col(c) for c in bucket_cols]), F.lit(buckets))
     (
-        df.repartition(buckets, *bucket_cols)
+        df.withColumn("_bucket", bucket_id)
+        .hint("rebalance", "_bucket", *partition_by)
+        .drop("_bucket")
         .write.format(format)
         .partitionBy(*partition_by)
         .bucketBy(buckets, *bucket_cols)
