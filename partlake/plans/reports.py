@@ -18,34 +18,42 @@ from partlake.sources import read_source
 
 
 def run_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row count and money total per sales month, oldest first."""
     return R.monthly_sales(read_source(spark, source_dir, "sales_data"))
 
 
 def run_product_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count, total and average amount per product, largest total first."""
     return R.product_summary(read_source(spark, source_dir, "sales_data"))
 
 
 def run_month_detail(spark: SparkSession, source_dir: str, year: int = 2024, month: int = 1) -> DataFrame:
+    """All sales rows of one month by id, reading only that partition."""
     return R.month_detail(staged_table(spark, source_dir, "sales_data"), year, month)
 
 
 def run_month_product_sales(spark: SparkSession, source_dir: str, year: int = 2024, month: int = 1) -> DataFrame:
+    """Sales total per product in one month, reading only that partition."""
     return R.month_product_sales(staged_table(spark, source_dir, "sales_data"), year, month)
 
 
 def run_month_count(spark: SparkSession, source_dir: str, year: int = 2024, month: int = 1) -> DataFrame:
+    """Rows of one sales month, reading only that partition."""
     return R.month_count(staged_table(spark, source_dir, "sales_data"), year, month)
 
 
 def run_partition_slice(spark: SparkSession, source_dir: str, year: int = 2024, month: int = 1) -> DataFrame:
+    """Every column of one sales month, as ``SELECT *`` with a partition filter."""
     return R.partition_slice(staged_table(spark, source_dir, "sales_data"), year, month)
 
 
 def run_event_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All events in time order with the epoch time as UTC text."""
     return R.event_timeline(read_source(spark, source_dir, "user_events"))
 
 
 def run_partition_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored rows per event date partition."""
     return R.partition_row_counts(read_source(spark, source_dir, "user_events"))
 
 

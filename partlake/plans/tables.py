@@ -92,14 +92,17 @@ EVENTS_ROUNDTRIP_SQL = 'SELECT user_id, event_type, event_data, "timestamp", dat
 
 
 def run_parquet_table_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales stored in a month-partitioned Parquet table and read back."""
     return _roundtrip(spark, source_dir, "sales_data", "parquet").select(*SALES_COLUMNS)
 
 
 def run_orc_table_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events stored in a date-partitioned ORC table and read back."""
     return _roundtrip(spark, source_dir, "user_events", "orc").select(*EVENT_COLUMNS)
 
 
 def run_textfile_table_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales stored in a month-partitioned delimited-text table and read back."""
     return _roundtrip(spark, source_dir, "sales_data", "textfile").select(*SALES_COLUMNS)
 
 
