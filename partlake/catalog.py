@@ -326,4 +326,18 @@ class Warehouse:
         keys = [n for n, _ in info.partition_columns]
         if keys:
             out = out.hint("rebalance", *keys)
-        out.write.insertInto(self.qualified(table, database), overwrite=overwrite)
+        if not overwrite:
+            out.write.insertInto(self.qualified(table, database))
+            return
+        # Tables made here carry dynamic overwrite in their options; the
+        # session setting covers tables made elsewhere, and is restored.
+        conf = "spark.sql.sources.partitionOverwriteMode"
+        old = self.spark.conf.get(conf, None)
+        self.spark.conf.set(conf, "dynamic")
+        try:
+            out.write.insertInto(self.qualified(table, database), overwrite=True)
+        finally:
+            if old is None:
+                self.spark.conf.unset(conf)
+            else:
+                self.spark.conf.set(conf, old)

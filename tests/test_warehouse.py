@@ -341,3 +341,14 @@ def test_bulk_loads(spark):
         last[key] = max(last.get(key, ""), r.path)
     for key, path in last.items():
         assert over[key] == sum(1 for r in rows if r.path == path)
+
+
+def test_overwrite_keeps_other_partitions_of_foreign_tables(spark):
+    wh = fresh_warehouse(spark, "foreign")
+    wh.create_database("default")
+    name = wh.qualified("t")
+    # A table made without the dynamic-overwrite option.
+    spark.sql(f"CREATE TABLE {name} (a int, k int) USING parquet PARTITIONED BY (k)")
+    spark.createDataFrame([(1, 1), (2, 2)], "a int, k int").write.insertInto(name)
+    wh.insert(spark.createDataFrame([(3, 1)], "a int, k int"), "t", overwrite=True)
+    assert sorted(map(tuple, spark.table(name).collect())) == [(2, 2), (3, 1)]
