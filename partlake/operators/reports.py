@@ -51,7 +51,7 @@ def product_summary(sales: DataFrame) -> DataFrame:
     )
     return agg.select(
         "product", "sales_count", "total_amount",
-        (F.col("total_amount") / F.col("_n")).alias("avg_amount"),
+        F.when(F.col("_n") > 0, F.col("total_amount") / F.col("_n")).alias("avg_amount"),
     ).orderBy(F.col("total_amount").desc_nulls_last())
 
 
