@@ -50,6 +50,11 @@ def run_stratified_sales_sample(spark: SparkSession, source_dir: str, fraction:
     return SA.stratified_sample(_t(spark, source_dir, "sales_data"), fraction, seed)
 
 
+def run_late_sales_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales rows filed under another month than their sale date, with the month they belong to."""
+    return SA.late_sales_rows(_t(spark, source_dir, "sales_data"))
+
+
 def run_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Forecast of the last six months of 2024 for the ten leading products."""
     return SA.sales_forecast(_t(spark, source_dir, "sales_data"))
