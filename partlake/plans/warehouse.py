@@ -16,6 +16,8 @@ one write job per request.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -240,9 +242,16 @@ def replay_load_requests(
     after that request.
 
     Requests already recorded in ``log_table`` (a ``database.table`` name)
-    are skipped, so a rerun after a failure does not load them twice.
+    are skipped, so a rerun after a failure does not load them twice.  Each
+    table write is journaled first with the partition totals it must leave;
+    a rerun that finds those totals in place records the batch as loaded
+    instead of writing it again, which covers a failure between a write's
+    commit and its log entry.
     """
     spark = wh.spark
+    journal = _journal_name(log_table) if log_table else None
+    if journal and spark.catalog.tableExists(journal):
+        _recover_journaled(wh, journal, log_table)
     checked = _checked_requests(wh, requests, landing_lines, tables)
     if log_table and spark.catalog.tableExists(log_table):
         checked = checked.join(spark.table(log_table).select("request_id"), "request_id", "left_anti")
@@ -313,6 +322,18 @@ def replay_load_requests(
         .where("_keep").groupBy("database_name", "table_name", "_overwritten")
         .agg(F.sum("rows_added").alias("_rows")).collect()
     }
+    result = checked.join(
+        plan.select("request_id", "rows_added", "partition_rows", "_pos", F.col("_last_ow").isNotNull().alias("_ow")),
+        "request_id", "left",
+    ).select(
+        "request_id",
+        F.when(F.col("accepted"), "loaded").otherwise("rejected").alias("status"),
+        F.when(F.col("accepted"), F.coalesce("rows_added", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("rows_added"),
+        F.when(F.col("accepted"), F.col("partition_rows")).cast("bigint").alias("partition_rows"),
+        "database_name", "table_name", "partition", "mode", "requested_at", "reason", "_pos", "_ow",
+    )
+    log_cols = ["request_id", "status", "rows_added", "partition_rows", "database_name", "table_name",
+                "partition", "mode", "requested_at", "reason"]
     for db, t in targets:
         mine = survivors.where((F.col("database_name") == db) & (F.col("table_name") == t))
         asked = mine.where("create_partition")
@@ -322,33 +343,71 @@ def replay_load_requests(
         rows = parsed[(db, t)].join(mine.where("_keep"), "request_id").select(
             "*", *[F.get(F.col("_vals"), i).alias(k) for i, k in enumerate(keys)]
         )
-        over = rows.where("_overwritten")
-        if volume.get((db, t, True)):
-            wh.insert(over, t, db, overwrite=True, lenient=True)
-        if volume.get((db, t, False)):
-            wh.insert(rows.where(~F.col("_overwritten")), t, db, overwrite=False, lenient=True)
-        # Overwritten partitions whose surviving requests hold no rows end empty but listed.
-        emptied = (
-            mine.where("_overwritten").groupBy("partition", "_vals").agg(F.count(F.lit(1)).alias("_n"))
-            .join(over.select("partition").distinct(), "partition", "left_anti")
-        )
-        for r in emptied.collect():
-            wh.truncate_partition(t, dict(zip(keys, r._vals)), db)
+        for overwritten in (True, False):
+            batch = result.where(
+                (F.col("database_name") == db) & (F.col("table_name") == t) & (F.col("_ow") == overwritten)
+            )
+            last = Window.partitionBy("partition").orderBy(F.col("_pos").desc())
+            batch = batch.withColumn("_expected", F.first("partition_rows").over(last)).checkpoint(eager=True)
+            if not batch.limit(1).count():
+                continue
+            if journal:
+                batch.select(
+                    *log_cols, "_expected", F.lit(uuid.uuid4().hex).alias("_batch"),
+                    F.lit("overwrite" if overwritten else "append").alias("_kind"),
+                ).write.mode("append").saveAsTable(journal)
+            part_rows = rows.where(F.col("_overwritten") == overwritten)
+            if overwritten:
+                if volume.get((db, t, True)):
+                    wh.insert(part_rows, t, db, overwrite=True, lenient=True)
+                # Overwritten partitions whose surviving requests hold no rows end empty but listed.
+                emptied = (
+                    mine.where("_overwritten").groupBy("partition", "_vals").agg(F.count(F.lit(1)).alias("_n"))
+                    .join(part_rows.select("partition").distinct(), "partition", "left_anti")
+                )
+                for r in emptied.collect():
+                    wh.truncate_partition(t, dict(zip(keys, r._vals)), db)
+            elif volume.get((db, t, False)):
+                wh.insert(part_rows, t, db, overwrite=False, lenient=True)
+            if log_table:
+                batch.select(*log_cols).write.mode("append").saveAsTable(log_table)
         # The partition listing after the table's loads, as the loader reports it.
         wh.list_partitions(t, db).collect()
-    result = checked.join(plan.select("request_id", "rows_added", "partition_rows"), "request_id", "left").select(
-        "request_id",
-        F.when(F.col("accepted"), "loaded").otherwise("rejected").alias("status"),
-        F.when(F.col("accepted"), F.coalesce("rows_added", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("rows_added"),
-        F.when(F.col("accepted"), F.col("partition_rows")).cast("bigint").alias("partition_rows"),
-        "database_name", "table_name", "partition", "mode", "requested_at", "reason",
-    )
     if log_table:
-        result.write.mode("append").saveAsTable(log_table)
-        result = spark.table(log_table)
+        result.where(F.col("status") == "rejected").select(*log_cols).write.mode("append").saveAsTable(log_table)
+        return spark.table(log_table).select("request_id", "status", "rows_added", "partition_rows")
     return result.select("request_id", "status", "rows_added", "partition_rows")
 
 
+def _journal_name(log_table: str) -> str:
+    return log_table[:-1] + "_journal`" if log_table.endswith("`") else log_table + "_journal"
+
+
+def _recover_journaled(wh: Warehouse, journal: str, log_table: str) -> None:
+    """Record journaled append batches whose writes are visibly in place as loaded.
+
+    An append batch is in place when every partition it names holds exactly
+    the total the batch was to leave (an append of rows always changes the
+    total).  Other batches are left out of the log, so the rerun applies
+    their requests again on the current rows; for overwrites that is safe,
+    since writing the same partitions again gives the same rows.
+    """
+    spark = wh.spark
+    pending = spark.table(journal).where(F.col("_kind") == "append")
+    if spark.catalog.tableExists(log_table):
+        pending = pending.join(spark.table(log_table).select("request_id"), "request_id", "left_anti")
+    # Journaled batches are a few per table and run: catalog-sized.
+    for b in pending.select("_batch", "database_name", "table_name").distinct().collect():
+        mine = pending.where(F.col("_batch") == b._batch)
+        want = mine.select("partition", "_expected").distinct()
+        have = partition_counts(wh, b.database_name, b.table_name).select("partition", "row_count")
+        mismatched = want.join(have, "partition", "left").where(
+            ~F.coalesce(F.col("row_count"), F.lit(0)).eqNullSafe(F.col("_expected"))
+        )
+        if not mismatched.limit(1).count():
+            mine.drop("_expected", "_batch", "_kind").write.mode("append").saveAsTable(log_table)
+
+
 def load_history(spark: SparkSession, log_table: str) -> DataFrame:
     """Applied loads per table and partition in the order they ran.
 

@@ -352,3 +352,38 @@ def test_overwrite_keeps_other_partitions_of_foreign_tables(spark):
     spark.createDataFrame([(1, 1), (2, 2)], "a int, k int").write.insertInto(name)
     wh.insert(spark.createDataFrame([(3, 1)], "a int, k int"), "t", overwrite=True)
     assert sorted(map(tuple, spark.table(name).collect())) == [(2, 2), (3, 1)]
+
+
+def test_replay_recovers_from_failure_after_a_commit(spark, monkeypatch):
+    d = _dir("sf0.01")
+    clean = {r.request_id: tuple(r)[1:] for r in W.run_load_requests_run(spark, d).collect()}
+    wh, _, tables = W._defs_and_tables(spark, d, "crash")
+    W.load_extract(wh, spark, d, "sales_data", "default")
+    W.load_extract(wh, spark, d, "user_events", "analytics")
+    wh.create_database("ops")
+    log = wh.qualified("load_log", "ops")
+    reqs = spark.read.parquet(f"{d}/load_requests.parquet")
+    lines = spark.read.parquet(f"{d}/landing_lines.parquet")
+    real_insert = type(wh).insert
+    calls = {"n": 0}
+
+    def failing_insert(self, df, table, database="default", overwrite=False, lenient=False):
+        real_insert(self, df, table, database, overwrite, lenient)
+        calls["n"] += 1
+        if calls["n"] == 3 and not overwrite:
+            raise RuntimeError("made-up failure right after a committed append")
+
+    monkeypatch.setattr(type(wh), "insert", failing_insert)
+    with pytest.raises(RuntimeError):
+        W.replay_load_requests(wh, reqs, lines, tables, log_table=log)
+    monkeypatch.setattr(type(wh), "insert", real_insert)
+    out = {r.request_id: tuple(r)[1:] for r in W.replay_load_requests(wh, reqs, lines, tables, log_table=log).collect()}
+    assert out == clean
+    assert spark.table(log).groupBy("request_id").count().where("count > 1").count() == 0
+    # Every touched partition ends with the total its last load reported.
+    last = {}
+    for r in sorted(spark.table(log).where("status = 'loaded'").collect(), key=lambda r: (r.requested_at, r.request_id)):
+        last[(r.database_name, r.table_name, r.partition)] = r.partition_rows
+    for (db, t, part), want in last.items():
+        got = {r.partition: r.row_count for r in W.partition_counts(wh, db, t).collect()}
+        assert got[part] == want, (db, t, part)
