@@ -332,8 +332,32 @@ def replay_load_requests(
         F.when(F.col("accepted"), F.col("partition_rows")).cast("bigint").alias("partition_rows"),
         "database_name", "table_name", "partition", "mode", "requested_at", "reason", "_pos", "_ow",
     )
+    if journal and spark.catalog.tableExists(journal):
+        # Overwrite batches journaled by an interrupted run are written again
+        # (the same rows), but report the totals that run computed: a load
+        # before the overwrite was counted against the partition as it was.
+        earlier = spark.table(journal).where(F.col("_kind") == "overwrite")
+        first = Window.partitionBy("request_id").orderBy("_run_at")
+        earlier = earlier.withColumn("_k", F.row_number().over(first)).where("_k = 1").select(
+            "request_id", F.col("rows_added").alias("_j_added"), F.col("partition_rows").alias("_j_rows")
+        )
+        result = result.join(earlier, "request_id", "left").withColumn(
+            "rows_added", F.coalesce("_j_added", "rows_added")
+        ).withColumn("partition_rows", F.coalesce("_j_rows", "partition_rows")).drop("_j_added", "_j_rows")
+    # The total each touched partition must hold once its table is written.
+    last = Window.partitionBy("database_name", "table_name", "partition").orderBy(F.col("_pos").desc())
+    result = result.withColumn("_expected", F.first("partition_rows").over(last)).checkpoint(eager=True)
     log_cols = ["request_id", "status", "rows_added", "partition_rows", "database_name", "table_name",
                 "partition", "mode", "requested_at", "reason"]
+    if journal:
+        # Journal every write batch (table and kind) before the first write.
+        run = uuid.uuid4().hex
+        result.where(F.col("status") == "loaded").select(
+            *log_cols, "_expected",
+            F.concat_ws("/", F.lit(run), "database_name", "table_name", F.col("_ow").cast("string")).alias("_batch"),
+            F.when(F.col("_ow"), "overwrite").otherwise("append").alias("_kind"),
+            F.current_timestamp().alias("_run_at"),
+        ).write.mode("append").saveAsTable(journal)
     for db, t in targets:
         mine = survivors.where((F.col("database_name") == db) & (F.col("table_name") == t))
         asked = mine.where("create_partition")
@@ -343,38 +367,22 @@ def replay_load_requests(
         rows = parsed[(db, t)].join(mine.where("_keep"), "request_id").select(
             "*", *[F.get(F.col("_vals"), i).alias(k) for i, k in enumerate(keys)]
         )
-        for overwritten in (True, False):
-            batch = result.where(
-                (F.col("database_name") == db) & (F.col("table_name") == t) & (F.col("_ow") == overwritten)
-            )
-            last = Window.partitionBy("partition").orderBy(F.col("_pos").desc())
-            batch = batch.withColumn("_expected", F.first("partition_rows").over(last)).checkpoint(eager=True)
-            if not batch.limit(1).count():
-                continue
-            if journal:
-                batch.select(
-                    *log_cols, "_expected", F.lit(uuid.uuid4().hex).alias("_batch"),
-                    F.lit("overwrite" if overwritten else "append").alias("_kind"),
-                ).write.mode("append").saveAsTable(journal)
-            part_rows = rows.where(F.col("_overwritten") == overwritten)
-            if overwritten:
-                if volume.get((db, t, True)):
-                    wh.insert(part_rows, t, db, overwrite=True, lenient=True)
-                # Overwritten partitions whose surviving requests hold no rows end empty but listed.
-                emptied = (
-                    mine.where("_overwritten").groupBy("partition", "_vals").agg(F.count(F.lit(1)).alias("_n"))
-                    .join(part_rows.select("partition").distinct(), "partition", "left_anti")
-                )
-                for r in emptied.collect():
-                    wh.truncate_partition(t, dict(zip(keys, r._vals)), db)
-            elif volume.get((db, t, False)):
-                wh.insert(part_rows, t, db, overwrite=False, lenient=True)
-            if log_table:
-                batch.select(*log_cols).write.mode("append").saveAsTable(log_table)
+        over = rows.where("_overwritten")
+        if volume.get((db, t, True)):
+            wh.insert(over, t, db, overwrite=True, lenient=True)
+        # Overwritten partitions whose surviving requests hold no rows end empty but listed.
+        emptied = (
+            mine.where("_overwritten").groupBy("partition", "_vals").agg(F.count(F.lit(1)).alias("_n"))
+            .join(over.select("partition").distinct(), "partition", "left_anti")
+        )
+        for r in emptied.collect():
+            wh.truncate_partition(t, dict(zip(keys, r._vals)), db)
+        if volume.get((db, t, False)):
+            wh.insert(rows.where(~F.col("_overwritten")), t, db, overwrite=False, lenient=True)
         # The partition listing after the table's loads, as the loader reports it.
         wh.list_partitions(t, db).collect()
     if log_table:
-        result.where(F.col("status") == "rejected").select(*log_cols).write.mode("append").saveAsTable(log_table)
+        result.select(*log_cols).write.mode("append").saveAsTable(log_table)
         return spark.table(log_table).select("request_id", "status", "rows_added", "partition_rows")
     return result.select("request_id", "status", "rows_added", "partition_rows")
 
@@ -405,7 +413,7 @@ def _recover_journaled(wh: Warehouse, journal: str, log_table: str) -> None:
             ~F.coalesce(F.col("row_count"), F.lit(0)).eqNullSafe(F.col("_expected"))
         )
         if not mismatched.limit(1).count():
-            mine.drop("_expected", "_batch", "_kind").write.mode("append").saveAsTable(log_table)
+            mine.drop("_expected", "_batch", "_kind", "_run_at").write.mode("append").saveAsTable(log_table)
 
 
 def load_history(spark: SparkSession, log_table: str) -> DataFrame:

@@ -354,7 +354,8 @@ def test_overwrite_keeps_other_partitions_of_foreign_tables(spark):
     assert sorted(map(tuple, spark.table(name).collect())) == [(2, 2), (3, 1)]
 
 
-def test_replay_recovers_from_failure_after_a_commit(spark, monkeypatch):
+@pytest.mark.parametrize("fail_at", [1, 3])
+def test_replay_recovers_from_failure_after_a_commit(spark, monkeypatch, fail_at):
     d = _dir("sf0.01")
     clean = {r.request_id: tuple(r)[1:] for r in W.run_load_requests_run(spark, d).collect()}
     wh, _, tables = W._defs_and_tables(spark, d, "crash")
@@ -370,8 +371,8 @@ def test_replay_recovers_from_failure_after_a_commit(spark, monkeypatch):
     def failing_insert(self, df, table, database="default", overwrite=False, lenient=False):
         real_insert(self, df, table, database, overwrite, lenient)
         calls["n"] += 1
-        if calls["n"] == 3 and not overwrite:
-            raise RuntimeError("made-up failure right after a committed append")
+        if calls["n"] == fail_at:
+            raise RuntimeError("made-up failure right after a committed write")
 
     monkeypatch.setattr(type(wh), "insert", failing_insert)
     with pytest.raises(RuntimeError):
