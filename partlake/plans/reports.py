@@ -57,6 +57,17 @@ def run_partition_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.partition_row_counts(read_source(spark, source_dir, "user_events"))
 
 
+def explain_text(df: DataFrame, mode: str = "formatted") -> str:
+    """The text ``df.explain(mode)`` prints, as a string."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode)
+    return buf.getvalue()
+
+
 def pruning_evidence(df: DataFrame) -> DataFrame:
     """Plan text and the files a query reads, as evidence of partition pruning.
 
@@ -64,7 +75,7 @@ def pruning_evidence(df: DataFrame) -> DataFrame:
     formatted physical plan (``plan``) and its ``PartitionFilters`` line.
     """
     spark = df.sparkSession
-    plan = df._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    plan = explain_text(df, "formatted")
     filters = [ln.strip() for ln in plan.splitlines() if "PartitionFilters" in ln]
     files = sorted(df.inputFiles())
     rows = [(f, filters[0] if filters else None, plan) for f in files]

@@ -14,7 +14,7 @@ from partlake.operators import logs as L
 from partlake.operators import maintenance as M
 from partlake.operators import reports as R
 from partlake.plans.loading import load_partition
-from partlake.plans.reports import pruning_evidence, run_explain_pruning
+from partlake.plans.reports import explain_text, pruning_evidence, run_explain_pruning
 from partlake.plans.warehouse import fresh_warehouse
 from partlake.sources.files import read_text_lines
 
@@ -109,7 +109,7 @@ def test_bucketed_grouping_needs_no_exchange(spark):
     name = wh.qualified("ev")
     ev = spark.createDataFrame([(i % 7, f"2024-01-0{i % 3 + 1}", i) for i in range(100)], "user_id bigint, date string, n int")
     M.write_bucketed(ev, name, ["date"], ["user_id"], 8)
-    plan = spark.table(name).groupBy("user_id").count()._jdf.queryExecution().executedPlan().toString()
+    plan = explain_text(spark.table(name).groupBy("user_id").count(), "simple")
     assert "Exchange" not in plan
 
 
