@@ -296,9 +296,39 @@ def run_stream_landing_ingest(spark: SparkSession, watch_dir: str, wh: Warehouse
         .option("checkpointLocation", ck).trigger(availableNow=True).start()
     )
     run_to_end(q)
+    reconcile_landing(wh, "sales_landing", watch_dir, root_path)
     return wh.table("sales_landing").select(*INGEST_COLUMNS)
 
 
+def reconcile_landing(wh: Warehouse, table: str, watch_dir: str, root_path: str) -> list[str]:
+    """After a drain, load any landing file of the folder that the table lacks.
+
+    Compares the folder's file names (a listing, no contents) with the paths
+    in the table and loads the missing files through the same idempotent
+    batch step; returns them and warns, since a stream should not miss any.
+    """
+    import warnings
+
+    from partlake import session as S
+
+    spark = wh.spark
+    listed = {}
+    for full, _size in S.list_data_files(spark, watch_dir):
+        name = full.rsplit("/", 1)[-1]
+        if name.startswith("sales_"):
+            path = full.split(":", 1)[-1] if full.startswith("file:") else full
+            path = "/" + path.lstrip("/")
+            listed[path[len(root_path):]] = full
+    # File paths of the table: one row per landing file, catalog-sized.
+    have = {r.path for r in wh.table(table).select("path").distinct().collect()}
+    missing = sorted(full for rel, full in listed.items() if rel not in have)
+    if missing:
+        warnings.warn(f"stream left {len(missing)} landing file(s) unloaded; loading them now: {missing}")
+        text = spark.read.option("lineSep", "\n").text(missing)
+        ingest_sales_batch(wh, table, root_path, with_file_metadata(text))
+    return missing
+
+
 # -- the same questions as batch SQL over the extracts ---------------------------------
 STREAM_EVENT_WINDOWS_SQL = """
 SELECT time_bucket(INTERVAL 1 HOUR, to_timestamp("timestamp") AT TIME ZONE 'UTC') AS window_start,
