@@ -83,6 +83,7 @@ def run_stream_event_windows(spark: SparkSession, source_dir: str, max_delay: st
         .option("checkpointLocation", ck).trigger(availableNow=True).toTable(sink)
     )
     run_to_end(q)
+    spark.catalog.refreshTable(sink)
     closed = spark.table(sink)
     still_open = _drain_windows(spark, ck)
     return closed if still_open is None else closed.unionByName(still_open)
@@ -123,6 +124,7 @@ def run_stream_sessionization(spark: SparkSession, source_dir: str, max_delay: s
         .option("checkpointLocation", ck).trigger(availableNow=True).toTable(sink)
     )
     run_to_end(q)
+    spark.catalog.refreshTable(sink)
     closed = spark.table(sink)
     state = open_state(spark, ck)
     if state is None:
@@ -163,6 +165,7 @@ def run_stream_event_dedup(spark: SparkSession, source_dir: str, source: DataFra
         .option("checkpointLocation", ck).trigger(availableNow=True).toTable(sink)
     )
     run_to_end(q)
+    spark.catalog.refreshTable(sink)
     return spark.table(sink).select(*cols)
 
 
@@ -183,7 +186,9 @@ def merge_app_batch(wh: Warehouse, table: str, batch: DataFrame) -> None:
     """
     snaps = batch.select(*REPORT_COLUMNS).withColumn("bucket", _bucket())
     touched = snaps.select("bucket").distinct()
-    current = wh.table(table).join(touched, "bucket", "left_semi")
+    session = batch.sparkSession
+    session.catalog.refreshTable(wh.qualified(table))
+    current = session.table(wh.qualified(table)).join(touched, "bucket", "left_semi")
     merged = merge_current_state(current, snaps).withColumn("bucket", _bucket())
     S.ensure_checkpoint_dir(wh.spark)
     wh.insert(merged.checkpoint(eager=True), table, overwrite=True)
@@ -207,6 +212,7 @@ def run_stream_app_state_upsert(spark: SparkSession, source_dir: str, source: Da
         .option("checkpointLocation", ck).trigger(availableNow=True).start()
     )
     run_to_end(q)
+    spark.catalog.refreshTable(wh.qualified("app_current_state"))
     return wh.table("app_current_state").select(*REPORT_COLUMNS)
 
 
@@ -239,6 +245,7 @@ def run_stream_error_alerts(spark: SparkSession, source_dir: str, source: DataFr
         .option("checkpointLocation", ck).trigger(availableNow=True).toTable(sink)
     )
     run_to_end(q)
+    spark.catalog.refreshTable(sink)
     closed = spark.table(sink)
     state = open_state(spark, ck)
     if state is None:
@@ -264,7 +271,11 @@ def ingest_sales_batch(wh: Warehouse, table: str, root_path: str, batch: DataFra
     lines = number_lines(batch, root_path)
     y, m = file_date_keys(F.col("path"), SALES_FILE_RE)
     parsed = parse_sales_lines(lines).withColumn("year", y).withColumn("month", m)
-    loaded = wh.table(table).select("path").join(parsed.select("path").distinct(), "path", "left_semi").distinct()
+    # Read the table in the batch's session, with a fresh file listing.
+    session = batch.sparkSession
+    session.catalog.refreshTable(wh.qualified(table))
+    stored = session.table(wh.qualified(table))
+    loaded = stored.select("path").join(parsed.select("path").distinct(), "path", "left_semi").distinct()
     fresh = parsed.join(loaded, "path", "left_anti")
     wh.insert(fresh, table)
 
@@ -296,39 +307,12 @@ def run_stream_landing_ingest(spark: SparkSession, watch_dir: str, wh: Warehouse
         .option("checkpointLocation", ck).trigger(availableNow=True).start()
     )
     run_to_end(q)
-    reconcile_landing(wh, "sales_landing", watch_dir, root_path)
+    # Batches write through the stream's own session; refresh the table's
+    # file listing in this session before reading it.
+    spark.catalog.refreshTable(wh.qualified("sales_landing"))
     return wh.table("sales_landing").select(*INGEST_COLUMNS)
 
 
-def reconcile_landing(wh: Warehouse, table: str, watch_dir: str, root_path: str) -> list[str]:
-    """After a drain, load any landing file of the folder that the table lacks.
-
-    Compares the folder's file names (a listing, no contents) with the paths
-    in the table and loads the missing files through the same idempotent
-    batch step; returns them and warns, since a stream should not miss any.
-    """
-    import warnings
-
-    from partlake import session as S
-
-    spark = wh.spark
-    listed = {}
-    for full, _size in S.list_data_files(spark, watch_dir):
-        name = full.rsplit("/", 1)[-1]
-        if name.startswith("sales_"):
-            path = full.split(":", 1)[-1] if full.startswith("file:") else full
-            path = "/" + path.lstrip("/")
-            listed[path[len(root_path):]] = full
-    # File paths of the table: one row per landing file, catalog-sized.
-    have = {r.path for r in wh.table(table).select("path").distinct().collect()}
-    missing = sorted(full for rel, full in listed.items() if rel not in have)
-    if missing:
-        warnings.warn(f"stream left {len(missing)} landing file(s) unloaded; loading them now: {missing}")
-        text = spark.read.option("lineSep", "\n").text(missing)
-        ingest_sales_batch(wh, table, root_path, with_file_metadata(text))
-    return missing
-
-
 # -- the same questions as batch SQL over the extracts ---------------------------------
 STREAM_EVENT_WINDOWS_SQL = """
 SELECT time_bucket(INTERVAL 1 HOUR, to_timestamp("timestamp") AT TIME ZONE 'UTC') AS window_start,
