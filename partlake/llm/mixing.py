@@ -10,6 +10,7 @@ documents meet in a join on the block's index.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -159,6 +160,24 @@ def cut_into_blocks(placed: DataFrame, block_words: int) -> DataFrame:
     )
 
 
+@F.pandas_udf("array<string>")
+def _word_runs(text: pd.Series, size: pd.Series, runs: pd.Series) -> pd.Series:
+    """The parts of each text between the first and last words of its runs, adjoining runs as one."""
+    def parts(text: str, size: int, runs: np.ndarray) -> list[str]:
+        joined: list[list[int]] = []
+        for run in runs:
+            if joined and joined[-1][1] == run["from_word"]:
+                joined[-1][1] = run["to_word"]
+            else:
+                joined.append([run["from_word"], run["to_word"]])
+        if joined == [[0, size]]:
+            return [text]
+        words = [found.span() for found in re.finditer(WORD + "+", text)]
+        return [text[words[first][0]:words[stop - 1][1]] for first, stop in joined]
+
+    return pd.Series(list(map(parts, text, size, runs)), dtype=object)
+
+
 class Mix:
     """A mix of ``documents`` (doc_id, text, source).
 
@@ -191,6 +210,26 @@ class Mix:
             .select("shard", "source_no", "stretch", "row", "pass_no", "from_word", "to_word")
         )
 
+    def texts(self, documents: DataFrame) -> DataFrame:
+        """The mix as rows of ``documents``: one for each run of words that a pass takes.
+
+        A document taken whole keeps its text; ``n_chars``, if there, is counted anew.
+        """
+        key = ["source_no", "stretch", "row"]
+        runs = self.pieces.groupBy(*key, "pass_no").agg(
+            F.array_sort(F.collect_list(F.struct("from_word", "to_word"))).alias("_runs"))
+        runs = runs.join(self.placed, key).select(
+            F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("fingerprint").alias("_print"),
+            "size", "_runs")
+        text = F.coalesce(F.col("text"), F.lit(""))
+        mixed = (
+            documents.withColumn("_own", F.xxhash64(text)).dropDuplicates(["doc_id", "source", "_own"])
+            .join(runs, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
+                  & (F.col("_own") == F.col("_print")))
+            .withColumn("text", F.explode(_word_runs("text", "size", "_runs"))).select(*documents.columns)
+        )
+        return mixed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in mixed.columns else mixed
+
     def taken(self) -> DataFrame:
         """``placed`` with ``taken``, the words that the mix takes of each document."""
         key = ["source_no", "stretch", "row"]

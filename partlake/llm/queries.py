@@ -9,7 +9,9 @@ from partlake.llm.language import identify_language, language_samples
 from partlake.llm.line_quality import clean_lines
 from partlake.llm.main_text import extract_main_text
 from partlake.llm.mixing import Mix
+from partlake.llm.near_duplicates import near_duplicates
 from partlake.llm.packing import pack
+from partlake.llm.passages import shared_passages
 from partlake.llm.tokens import default_folder
 from partlake.llm.vector_search import top_products
 from partlake.sources.tables import read_source
@@ -52,3 +54,13 @@ def document_language(spark: SparkSession, source_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five largest inner products for every fiftieth vector."""
     return top_products(read_source(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of near-duplicates of every document, by two-word shingles."""
+    return near_duplicates(read_source(spark, source_dir, "documents"), shingle_words=2, percent=80)
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document has as well."""
+    return shared_passages(read_source(spark, source_dir, "documents"))
