@@ -160,7 +160,6 @@ def cut_into_blocks(placed: DataFrame, block_words: int) -> DataFrame:
     )
 
 
-@F.pandas_udf("array<string>")
 def _word_runs(text: pd.Series, size: pd.Series, runs: pd.Series) -> pd.Series:
     """The parts of each text between the first and last words of its runs, adjoining runs as one."""
     def parts(text: str, size: int, runs: np.ndarray) -> list[str]:
@@ -226,7 +225,7 @@ class Mix:
             documents.withColumn("_own", F.xxhash64(text)).dropDuplicates(["doc_id", "source", "_own"])
             .join(runs, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
                   & (F.col("_own") == F.col("_print")))
-            .withColumn("text", F.explode(_word_runs("text", "size", "_runs"))).select(*documents.columns)
+            .withColumn("text", F.explode(F.pandas_udf(_word_runs, "array<string>")("text", "size", "_runs"))).select(*documents.columns)
         )
         return mixed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in mixed.columns else mixed
 
