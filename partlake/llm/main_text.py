@@ -49,6 +49,9 @@ MAIN_ROLE = re.compile(r"""\brole\s*=\s*["']?main\b|\bitemprop\s*=\s*["']?articl
 
 TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)>|<!--|<[!?][^>]*+>""")
 
+#: Where a page breaks off inside a tag or a comment.
+UNFINISHED = re.compile(r"<(?=[!?/a-zA-Z])")
+
 
 class Page:
     """The elements of a page in page order, with their text and line breaks."""
@@ -80,7 +83,7 @@ class Page:
             if name in RAW:
                 end = RAW[name].search(html, at)
                 at = end.start() if end else len(html)
-        self._text(html[at:])
+        self._text(UNFINISHED.split(html[at:], maxsplit=1)[0])
 
     def _text(self, text: str) -> None:
         if text:
