@@ -190,8 +190,6 @@ class Warehouse:
         if loc and S.qualify(self.spark, loc) not in self._made_locations and S.list_data_files(self.spark, loc):
             raise ValueError(f"location holds files of another table: {loc}")
         self.create_database(database)
-        if exists:
-            self.drop_table(table, database)
         cols = ", ".join(
             f"{quote_ident(f.name.lower())} {f.dataType.simpleString()}" for f in data.fields + keys.fields
         )
@@ -199,13 +197,20 @@ class Warehouse:
         if fmt == "textfile":
             options.update(TEXT_OPTIONS)
         opts = ", ".join(f"{sql_string(k)} {sql_string(v)}" for k, v in options.items())
+        head = f"CREATE TABLE {self.qualified(table, database)}"
         stmt = (
-            f"CREATE TABLE {self.qualified(table, database)} ({cols}) USING {FORMATS[fmt]} "
+            f"{head} ({cols}) USING {FORMATS[fmt]} "
             f"OPTIONS ({opts}) "
             f"PARTITIONED BY ({', '.join(quote_ident(f.name.lower()) for f in keys.fields)})"
         )
         if bucket_by and buckets:
             stmt += f" CLUSTERED BY ({', '.join(quote_ident(c) for c in bucket_by)}) INTO {int(buckets)} BUCKETS"
+        if exists:
+            # The old table goes only once the new definition has been accepted.
+            trial = self.qualified(S.unique_name("trial"), database)
+            self.spark.sql(f"CREATE TABLE {trial}{stmt[len(head):]}")
+            self.spark.sql(f"DROP TABLE {trial}")
+            self.drop_table(table, database)
         if loc:
             stmt += f" LOCATION {sql_string(loc)}"
         if comment is not None:

@@ -25,7 +25,7 @@ from partlake.functions import (
     is_timed_line,
     line_level,
     line_time,
-    ntz_seconds,
+    ntz_micros,
     trunc_hour,
 )
 from partlake.operators.scan import running_max
@@ -114,7 +114,7 @@ def latest_daemon_log(log_files: DataFrame, daemons=DEFAULT_DAEMONS) -> DataFram
     cand = per.withColumn("_prio", F.when(strict, 0).when(loose, 1)).where(F.col("_prio").isNotNull())
     # Best = lowest priority, then newest, then smallest path.
     best = cand.groupBy("daemon").agg(
-        F.min(F.struct("_prio", (-ntz_seconds("modified")).alias("_age"), "path", "modified")).alias("_b")
+        F.min(F.struct("_prio", (-ntz_micros("modified")).alias("_age"), "path", "modified")).alias("_b")
     )
     return best.select(
         "daemon", F.col("_b.path").alias("path"), F.col("_b.modified").alias("modified"),
@@ -295,7 +295,7 @@ def applications_failed_logs(
     line's position is its offset plus its line number and no application's
     lines are ever sorted together.
     """
-    files = log_files.where(F.col("container_id").isNotNull()).select("path", "app_id", "container_id", "log_type")
+    files = log_files.select("path", "app_id", "container_id", "log_type")
     files = files.join(apps.select("app_id"), "app_id", "left_semi")
     sizes = log_lines.join(files.select("path"), "path", "left_semi").groupBy("path").agg(
         F.max("line_no").alias("_lines")

@@ -47,7 +47,8 @@ def run_approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFra
 
 def run_stratified_sales_sample(spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Reproducible Bernoulli sample of sales rows from every month."""
-    return SA.stratified_sample(_t(spark, source_dir, "sales_data"), fraction, seed)
+    row_id = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    return SA.stratified_sample(_t(spark, source_dir, "sales_data"), fraction, seed, row_id)
 
 
 def run_late_sales_rows(spark: SparkSession, source_dir: str) -> DataFrame:

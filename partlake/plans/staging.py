@@ -3,8 +3,8 @@
 Reports that must read a single partition need the data in a table the
 catalog knows to be partitioned; then a filter on the keys becomes a
 partition filter and the scan lists only that partition's folder.  The
-staged table of an extract is made once per session and source folder and
-reused by later reports.
+staged table of an extract is reused by later reports of the session for as
+long as the extract's files stay the same.
 """
 
 from __future__ import annotations
@@ -27,7 +27,8 @@ _staged: dict[tuple, tuple[Warehouse, str]] = {}
 
 def stage_source(spark: SparkSession, source_dir: str, name: str, layout=None) -> tuple[Warehouse, str]:
     """The warehouse and qualified name of ``name`` staged as a partitioned table."""
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), name, layout)
+    files = S.file_versions(spark, f"{source_dir.rstrip('/')}/{name}.parquet")
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), name, layout, files)
     hit = _staged.get(key)
     if hit is not None and spark.catalog.tableExists(hit[1]):
         return hit

@@ -189,7 +189,17 @@ DEMO_MONTHS = [(2024, 1), (2024, 2), (2024, 3)]
 
 def run_sales_demo(spark: SparkSession, source_dir: str) -> DataFrame:
     """End-to-end demo: create the sales table, load one landing file per month,
-    list partitions, count one month, and return the monthly rollup."""
+    list partitions, count one month, and return the monthly rollup.
+
+    The session's current database is the same afterwards."""
+    before = spark.catalog.currentDatabase()
+    try:
+        return _sales_demo(spark, source_dir)
+    finally:
+        spark.catalog.setCurrentDatabase(before)
+
+
+def _sales_demo(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = fresh_warehouse(spark, "demo")
     defs = read_source(spark, source_dir, "table_defs").where(
         (F.lower(F.trim("table_name")) == "sales_data") & (F.lower(F.trim("database_name")) == "demo_db")

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -61,8 +62,8 @@ def create_tables_from_definitions(wh: Warehouse, defs: DataFrame) -> DataFrame:
             )
             wh.describe_table(name, db)
             wh.list_partitions(name, db).count()
-        except Exception:
-            # Any refusal (bad name, format, columns, or an existing table) rejects it.
+        except (ValueError, AnalysisException):
+            # A refusal (bad name, format, columns, or an existing table) rejects it.
             status = "rejected"
         out.append((int(r.def_id), db, name, status))
     return wh.spark.createDataFrame(out, "def_id bigint, database_name string, table_name string, status string")
@@ -156,7 +157,9 @@ def partition_counts(wh: Warehouse, db: str, table: str) -> DataFrame:
     counts = wh.table(table, db).groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count")).select(
         text.alias("partition"), "row_count"
     )
-    return parts.join(counts, "partition", "left").select(
+    # The catalog lists special characters of a value as %XX.
+    listed = F.url_decode(F.replace("partition", F.lit("+"), F.lit("%2B")))
+    return parts.join(counts.withColumnRenamed("partition", "_stored"), listed == F.col("_stored"), "left").select(
         F.lit(table).alias("table_name"), "partition", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")
     )
 

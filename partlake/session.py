@@ -90,6 +90,16 @@ def list_data_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     return out
 
 
+def file_versions(spark: SparkSession, path: str) -> int:
+    """A number that changes when a file under ``path`` is added, removed or rewritten."""
+    fs, hpath = _fs_and_path(spark, path)
+    it, seen = fs.listFiles(hpath, True), []
+    while it.hasNext():
+        st = it.next()
+        seen.append((st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
+    return hash(tuple(sorted(seen)))
+
+
 def set_modification_time(spark: SparkSession, path: str, epoch_ms: int) -> None:
     fs, hpath = _fs_and_path(spark, path)
     fs.setTimes(hpath, int(epoch_ms), -1)

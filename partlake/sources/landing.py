@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 # Text that stands for SQL NULL in a delimited field.
 NULL_TOKEN = "\\N"
 # A field that is a whole number, optionally signed.
-WHOLE_NUMBER_RE = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER_RE = r"^[+-]?[0-9]+\z"
 # A field that is a plain decimal number, optionally signed.
-DECIMAL_NUMBER_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_NUMBER_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # One comma-led CSV field: a double-quoted field ending at a comma or the
 # line end, else everything up to the next comma.  Lines are matched with a
 # comma in front so that every field, empty ones included, consumes a comma.
@@ -32,7 +32,7 @@ SALES_COLUMNS = ["id", "product", "amount", "sale_date"]
 def strip_line(line) -> Column:
     """Remove a byte order mark at the start and a carriage return at the end."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(F.regexp_replace(c, r"^\x{FEFF}", ""), r"\r$", "")
+    return F.regexp_replace(F.regexp_replace(c, r"^\x{FEFF}", ""), r"\r\z", "")
 
 
 def split_csv_fields(line: Column) -> Column:
@@ -56,7 +56,8 @@ def whole_number(field: Column) -> Column:
 def decimal_number(field: Column) -> Column:
     """Trimmed field as double when it is a finite plain decimal, else null."""
     t = F.trim(field)
-    return F.when(t.rlike(DECIMAL_NUMBER_RE), t.try_cast("double"))
+    value = F.when(t.rlike(DECIMAL_NUMBER_RE), t.try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def _unless_null_token(field: Column) -> Column:

@@ -10,8 +10,11 @@ from partlake.functions.time import epoch_ntz, ntz_micros
 
 
 def extract_stream(spark: SparkSession, source_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read the extract ``<source_dir>/<name>.parquet`` as a file stream."""
-    schema = spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet").schema
+    """Read the extract ``<source_dir>/<name>.parquet``, a file or a folder, as a file stream."""
+    path = f"{source_dir.rstrip('/')}/{name}.parquet"
+    schema = spark.read.parquet(path).schema
+    if S.is_directory(spark, path):
+        return folder_stream(spark, path, schema, max_files)
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -54,9 +57,11 @@ def run_to_end(query) -> None:
 
 
 def open_state(spark: SparkSession, checkpoint: str) -> DataFrame | None:
-    """Rows still held in the state of the query's stateful operator."""
-    try:
-        return spark.read.format("statestore").load(checkpoint)
-    except Exception:
-        # No state was ever committed (an empty input): nothing is open.
+    """Rows still held in the state of the query's stateful operator.
+
+    None when no batch ever committed state (an empty input); a state that is
+    there but cannot be read is an error.
+    """
+    if not S.path_exists(spark, f"{checkpoint}/state") or not S.list_data_files(spark, f"{checkpoint}/commits"):
         return None
+    return spark.read.format("statestore").load(checkpoint)

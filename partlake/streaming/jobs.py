@@ -33,9 +33,10 @@ from partlake.streaming.common import (
 )
 
 # How far event time may run behind the newest event seen before a row
-# counts as late.  It must exceed the disorder of the source so that no
-# row is dropped; the stored events arrive at most a few days late.
-DEFAULT_MAX_DELAY = "7 days"
+# counts as late.  Stored tables are read file by file in no time order, so
+# the default exceeds any span of data and no row is ever dropped; a live,
+# nearly ordered source should pass a delay that lets windows close.
+DEFAULT_MAX_DELAY = "36500 days"
 
 
 def _table(wh: Warehouse, name: str, database: str = "default") -> str:
@@ -195,18 +196,22 @@ def merge_app_batch(wh: Warehouse, table: str, batch: DataFrame) -> None:
 
 
 def run_stream_app_state_upsert(spark: SparkSession, source_dir: str, source: DataFrame | None = None,
-                                checkpoint: str | None = None) -> DataFrame:
-    """Current state per application, merged batch by batch from a snapshot stream."""
+                                checkpoint: str | None = None, wh: Warehouse | None = None) -> DataFrame:
+    """Current state per application, merged batch by batch from a snapshot stream.
+
+    A restart passes the checkpoint and the warehouse of the run it continues.
+    """
     stream = source if source is not None else extract_stream(spark, source_dir, "app_reports")
     ck = checkpoint or checkpoint_dir(spark, "appstate")
-    wh = fresh_warehouse(spark, "appstate")
-    wh.create_partitioned_table(
-        "app_current_state",
-        "app_id string, app_name string, user_name string, queue string, app_type string, state string, "
-        "final_status string, progress double, memory_mb int, vcores int, started_at timestamp_ntz, "
-        "finished_at timestamp_ntz, reported_at timestamp_ntz",
-        "bucket int",
-    )
+    wh = wh or fresh_warehouse(spark, "appstate")
+    if not wh.table_exists("app_current_state"):
+        wh.create_partitioned_table(
+            "app_current_state",
+            "app_id string, app_name string, user_name string, queue string, app_type string, state string, "
+            "final_status string, progress double, memory_mb int, vcores int, started_at timestamp_ntz, "
+            "finished_at timestamp_ntz, reported_at timestamp_ntz",
+            "bucket int",
+        )
     q = (
         stream.writeStream.foreachBatch(lambda batch, _id: merge_app_batch(wh, "app_current_state", batch))
         .option("checkpointLocation", ck).trigger(availableNow=True).start()
@@ -234,12 +239,13 @@ def error_alerts_stream(lines: DataFrame, log_files: DataFrame, threshold: int =
 
 
 def run_stream_error_alerts(spark: SparkSession, source_dir: str, source: DataFrame | None = None,
-                            checkpoint: str | None = None, threshold: int = 5) -> DataFrame:
+                            checkpoint: str | None = None, threshold: int = 5,
+                            sink: str | None = None) -> DataFrame:
     """Error-burst alerts per host and five-minute window, written to an alerts table."""
     stream = source if source is not None else extract_stream(spark, source_dir, "log_lines")
     files = spark.read.parquet(f"{source_dir.rstrip('/')}/log_files.parquet")
     ck = checkpoint or checkpoint_dir(spark, "alerts")
-    sink = _table(fresh_warehouse(spark, "alerts"), "error_alerts")
+    sink = sink or _table(fresh_warehouse(spark, "alerts"), "error_alerts")
     q = (
         error_alerts_stream(stream, files, threshold).writeStream.outputMode("append")
         .option("checkpointLocation", ck).trigger(availableNow=True).toTable(sink)

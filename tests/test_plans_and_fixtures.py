@@ -20,9 +20,27 @@ from partlake.sources.files import read_text_lines
 
 # The demo's sales rows: (id, product, amount) per month, dates one day apart.
 DEMO_SALES = {
-    1: ("2024-01-15", [(1, "A", 100.50), (2, "B", 250.75), (3, "C", 75.25), (4, "A", 120.00), (5, "B", 300.00)]),
-    2: ("2024-02-01", [(6, "C", 85.50), (7, "A", 110.25), (8, "B", 275.00), (9, "C", 90.75), (10, "A", 135.50)]),
-    3: ("2024-03-01", [(11, "B", 320.00), (12, "C", 95.25), (13, "A", 125.75), (14, "B", 280.50), (15, "C", 88.00)]),
+    1: [
+        "1,Product A,100.50,2024-01-15",
+        "2,Product B,250.75,2024-01-16",
+        "3,Product C,75.25,2024-01-17",
+        "4,Product A,120.00,2024-01-18",
+        "5,Product B,300.00,2024-01-19",
+    ],
+    2: [
+        "6,Product C,85.50,2024-02-01",
+        "7,Product A,110.25,2024-02-02",
+        "8,Product B,275.00,2024-02-03",
+        "9,Product C,90.75,2024-02-04",
+        "10,Product A,135.50,2024-02-05",
+    ],
+    3: [
+        "11,Product B,320.00,2024-03-01",
+        "12,Product C,95.25,2024-03-02",
+        "13,Product A,125.75,2024-03-03",
+        "14,Product B,280.50,2024-03-04",
+        "15,Product C,88.00,2024-03-05",
+    ],
 }
 # The demo's events; three payloads hold unquoted commas.
 DEMO_EVENTS = [
@@ -40,18 +58,15 @@ DEMO_EVENTS = [
 @pytest.fixture(scope="module")
 def demo(spark):
     """The demo sales table, loaded month by month from headerless CSV files."""
-    import datetime as dt
-
+    
     wh = fresh_warehouse(spark, "fixture")
     wh.create_partitioned_table("sales_data", "id int, product string, amount double, sale_date string",
                                 "year int, month int", database="demo_db")
     folder = tempfile.mkdtemp(prefix="run-demo-")
-    for month, (first, rows) in DEMO_SALES.items():
-        day = dt.date.fromisoformat(first)
+    for month, lines in DEMO_SALES.items():
         path = os.path.join(folder, f"sales_2024_{month:02d}.csv")
         with open(path, "w") as fh:
-            for i, (id_, p, amt) in enumerate(rows):
-                fh.write(f"{id_},Product {p},{amt:.2f},{day + dt.timedelta(days=i)}\n")
+            fh.write("\n".join(lines) + "\n")
         load_partition(wh, "sales_data", path, {"year": 2024, "month": month}, database="demo_db")
     return wh
 
