@@ -128,7 +128,8 @@ def top_products(table: DataFrame, is_query: Column, k: int = 5, shard_rows: int
     vectors = stored(whole_vectors(table), "whole-vectors")
     rows = vectors.count()
     shards, blocks = -(-rows // shard_rows) or 1, -(-rows // (query_rows * 8)) or 1
-    at = lambda count, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(count))
+    # Both sides of a cogroup need keys of one type, or equal keys land apart.
+    at = lambda count, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(count)).cast("int")
     sharded = vectors.withColumn("width", F.size("vector")).withColumn("shard", at(shards, 1))
     queries = sharded.where(is_query).withColumn("block", at(blocks, 2))
 

@@ -207,11 +207,17 @@ def test_top_products_equal_brute_force(spark):
     draw = np.random.default_rng(1)
     vectors = [*draw.normal(size=(300, 8)).round(2).tolist(), *[[0.5] * 8] * 90]
     rows = [*enumerate(vectors), (900, None), (901, [1.0, None]), (902, [float("nan")] * 8), (3, vectors[3])]
-    got = top_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0, shard_rows=100)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = set(map(tuple, top_products(
+            spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0,
+            shard_rows=60, query_rows=10).collect()))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     whole = np.floor(256 * np.array(vectors)).astype(int)
     want = set()
     for query in range(0, len(vectors), 50):
         scores = whole @ whole[query]
         best = sorted((-score, i) for i, score in enumerate(scores.tolist()) if i != query)[:5]
         want |= {(query, rank, i, -score) for rank, (score, i) in enumerate(best, 1)}
-    assert {tuple(r) for r in got.collect()} == want
+    assert got == want
