@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from partlake.llm.storage import stored
 
-LEAF = 64
+LEAF = 512
 #: Below every score: a place in the result that is still empty.
 NONE = np.iinfo(np.int64).min
 _FOUND = "query_id long, vec_id long, score long"
@@ -86,6 +86,10 @@ class Search:
         else:
             scores = self.queries[rows] @ vectors.T
         scores[self.ids[rows, None] == ids] = NONE
+        better = scores.max(axis=1) >= self.floor[rows]
+        rows, scores = rows[better], scores[better]
+        if not len(rows):
+            return
         scores = np.hstack([self.scores[rows], scores])
         ids = np.hstack([self.found[rows], np.broadcast_to(ids, (len(rows), len(ids)))])
         best = np.lexsort((ids, -scores.astype(np.float64) if self.exact_in_doubles else ~scores))[:, :self.k]
