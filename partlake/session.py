@@ -24,13 +24,24 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_work_dirs: set[str] = set()
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under :func:`shared_root`."""
     path = f"{shared_root(spark)}/partlake-{label}-{uuid.uuid4().hex[:12]}"
     mkdirs(spark, path)
+    _work_dirs.add(path)
     return path
 
 
+def remove_work_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`new_work_dir` made in this process; no other."""
+    _work_dirs.remove(path)
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` usable, honouring a configured folder."""
     if spark.sparkContext.getCheckpointDir() is None:
