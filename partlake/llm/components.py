@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partlake.llm.storage import stored
+from partlake.llm.storage import discard, stored
 
 
 def _towards_smallest(edges: DataFrame) -> DataFrame:
@@ -31,7 +31,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         low = _towards_smallest(large)
         small = large.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).union(
             low.select("a", F.col("low").alias("b")))
-        edges = stored(small.where("a <> b").distinct(), "edges")
+        shorter = stored(small.where("a <> b").distinct(), "edges")
+        discard(edges)
+        edges = shorter
         total = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if total == state:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(

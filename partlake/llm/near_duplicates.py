@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partlake.llm.components import connected_components
-from partlake.llm.storage import stored
+from partlake.llm.storage import discard, stored
 
 #: Coordinates per band and bands: at a similarity of 0.8 two documents miss
 #: all common buckets with a chance of 5 in a million.
@@ -236,11 +236,14 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         pairs.join(sets.withColumnRenamed("shingles", "own"), "node")
         .join(sets.select(F.col("node").alias("leader"), F.col("shingles").alias("first")), "leader"),
         percent), "bucket-stars")
+    discard(pairs, sets)
     same_id = classes.select(F.col("node").alias("b"), "lowest").join(
         classes.groupBy("lowest").agg(F.min("node").alias("a")), "lowest").select("a", "b")
     links = stars.where("linked").select(F.col("leader").alias("a"), F.col("node").alias("b")).union(
         links_of_the_rest(stars, percent)).union(same_id)
-    return _with_components(sketched, classes, connected_components(links))
+    groups = stored(_with_components(sketched, classes, connected_components(links)), "groups")
+    discard(sketched, classes, stars)
+    return groups
 
 
 def _with_components(sketched: DataFrame, classes: DataFrame, components: DataFrame) -> DataFrame:

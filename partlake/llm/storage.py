@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 
-from partlake.session import new_work_dir
+from partlake.session import new_work_dir, remove_work_dir
+
+#: Folders of the tables that :func:`stored` wrote in this process.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -15,4 +20,12 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """
     path = new_work_dir(df.sparkSession, label)
     df.write.mode("append").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of tables that :func:`stored` returned, once nothing reads them any more."""
+    for table in tables:
+        remove_work_dir(table.sparkSession, _folders.pop(table))
