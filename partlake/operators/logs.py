@@ -157,14 +157,19 @@ def mapreduce_log_check(log_files: DataFrame, log_lines: DataFrame) -> DataFrame
 
 def service_log_tail(log_files: DataFrame, log_lines: DataFrame, service: str = "all") -> DataFrame:
     """Last lines of the current metastore and SQL-server logs on every host:
-    50 lines for one service, 25 of each for ``all``."""
+    50 lines for one service, 25 of each for ``all``.
+
+    Lines are reduced to one end per file before anything is joined, so a long
+    file is counted by all tasks that read it."""
     services = ["metastore", "hiveserver2"] if service == "all" else [service]
     n = 25 if service == "all" else 50
     files = log_files.select("path", file_name("path").alias("_name")).where(
         F.col("_name").isin([f"{s}.log" for s in services])
     ).select("path", F.regexp_replace("_name", r"\.log$", "").alias("service"))
-    picked = log_lines.join(files, "path")
-    return tail_lines(picked, n).select("service", "path", "line_no", "line")
+    ends = log_lines.groupBy("path").agg(F.max("line_no").alias("_last")).join(files, "path")
+    return log_lines.join(ends, "path").where(F.col("line_no") > F.col("_last") - n).select(
+        "service", "path", "line_no", "line"
+    )
 
 
 SERVICE_LOG_TAIL_SQL = """
@@ -297,9 +302,7 @@ def applications_failed_logs(
     """
     files = log_files.select("path", "app_id", "container_id", "log_type")
     files = files.join(apps.select("app_id"), "app_id", "left_semi")
-    sizes = log_lines.join(files.select("path"), "path", "left_semi").groupBy("path").agg(
-        F.max("line_no").alias("_lines")
-    )
+    sizes = log_lines.groupBy("path").agg(F.max("line_no").alias("_lines"))
     order = Window.partitionBy("app_id").orderBy("container_id", "log_type", "path").rowsBetween(
         Window.unboundedPreceding, -1
     )
