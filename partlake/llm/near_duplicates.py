@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partlake.llm.components import connected_components
-from partlake.llm.storage import discard, stored
+from partlake.llm.storage import discard, slices, stored
 
 #: Coordinates per band and bands: at a similarity of 0.8 two documents miss
 #: all common buckets with a chance of 5 in a million.
@@ -96,7 +96,7 @@ def set_hash(shingles: np.ndarray) -> int | None:
 def sketches(documents: DataFrame, shingle_words: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``node`` (a hash of the whole set) and ``bands``."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             known, sizes, nodes, bands = WordHashes(), [], [], []
             for text in batch.column("text").to_pylist():
                 shingles = shingle_set(text, shingle_words, known)
@@ -122,7 +122,7 @@ def bucket_leaders(classes: DataFrame) -> DataFrame:
 def shingle_sets(nodes: DataFrame, classes: DataFrame, documents: DataFrame, shingle_words: int) -> DataFrame:
     """``node`` and ``shingles`` (sorted 64-bit hashes as bytes) of the given nodes."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             known = WordHashes()
             sets = [shingle_set(text, shingle_words, known) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
@@ -142,7 +142,7 @@ def _similar(common_less: np.ndarray, sizes: np.ndarray, percent: int) -> np.nda
 def compare_with_leader(pairs: DataFrame, percent: int) -> DataFrame:
     """Adds to each pair ``linked``, the size ``n`` and ``apart``, the shingles only one side has."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sizes, linked, apart = [], [], []
             for own, first in zip(batch.column("own").to_pylist(), batch.column("first").to_pylist()):
                 own, first = np.frombuffer(own, np.uint64), np.frombuffer(first, np.uint64)

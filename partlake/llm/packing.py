@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from partlake.llm.storage import slices
 from partlake.llm.tokens import encoder
 
 #: Ends every document.
@@ -48,7 +49,7 @@ def pack(documents: DataFrame, tokenizer_dir: str, longest: int = 1024) -> DataF
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer_dir)
         end = np.array([END_ID], dtype=np.uint32)
-        for batch in batches:
+        for batch in slices(batches):
             ids, lengths, starts, pieces, totals = [], [], [], [], []
             for text in batch.column("text").to_pylist():
                 tokens = encode(text or "")

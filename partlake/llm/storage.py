@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from weakref import WeakKeyDictionary
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from partlake.session import new_work_dir, remove_work_dir
@@ -29,3 +31,10 @@ def discard(*tables: DataFrame) -> None:
     """Delete the files of tables that :func:`stored` returned, once nothing reads them any more."""
     for table in tables:
         remove_work_dir(table.sparkSession, _folders.pop(table))
+
+
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that a task turns few texts at a time into Python objects."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
