@@ -149,6 +149,15 @@ def test_shared_passages_are_found_and_cut(spark, odd):
     assert [r.doc_id for r in shared_passages(odd, 30).collect()] == [9]
 
 
+def test_passages_are_found_past_a_common_line(spark):
+    """An earlier document has most of the passage's runs, each in other surroundings."""
+    shared = prose(7, 60).split()
+    pieces = [" ".join([prose(30 + start, 40), *shared[start:start + 35], prose(60 + start, 40)]) for start in (0, 12, 25)]
+    texts = [*pieces, *(f"{prose(90 + i, 70)} {' '.join(shared)} {prose(95 + i, 70)}" for i in range(3))]
+    found = shared_passages(table(spark, texts)).collect()
+    assert {(r.doc_id, r.start, r.stop, r.of_doc_id) for r in found} == {(4, 70, 130, 3), (5, 70, 130, 3)}
+
+
 def test_url_lists_hold_at_the_time_of_the_fetch(spark):
     log = spark.createDataFrame(
         [("spam", "bad.org", "add", 10), ("spam", "bad.org", "remove", 20), ("spam", "bad.org", "add", 30),
