@@ -158,6 +158,15 @@ def test_passages_are_found_past_a_common_line(spark):
     assert {(r.doc_id, r.start, r.stop, r.of_doc_id) for r in found} == {(4, 70, 130, 3), (5, 70, 130, 3)}
 
 
+def test_passages_with_an_added_or_a_lost_word(spark):
+    shared = prose(7, 60).split()
+    texts = [f"{prose(40 + i, 70)} {' '.join(words)} {prose(50 + i, 70)}" for i, words in enumerate(
+        (shared, [*shared[:30], "added", *shared[30:]], [*shared[:30], *shared[31:]]))]
+    found = {r.doc_id: r for r in shared_passages(table(spark, texts)).where("of_doc_id = 0").collect()}
+    assert {(r.doc_id, r.start, r.stop, r.of_start) for r in found.values()} == {(1, 70, 131, 70), (2, 70, 129, 70)}
+    assert found[1].similarity == pytest.approx(52 / 61)
+
+
 def test_url_lists_hold_at_the_time_of_the_fetch(spark):
     log = spark.createDataFrame(
         [("spam", "bad.org", "add", 10), ("spam", "bad.org", "remove", 20), ("spam", "bad.org", "add", 30),
