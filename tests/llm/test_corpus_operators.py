@@ -167,6 +167,13 @@ def test_passages_with_an_added_or_a_lost_word(spark):
     assert found[1].similarity == pytest.approx(52 / 61)
 
 
+def test_every_copy_of_a_passage_is_found(spark):
+    shared = prose(7, 50)
+    late = " ".join(f"{prose(70 + i, 60)} {shared}" for i in range(5))
+    found = shared_passages(table(spark, [f"{prose(60, 400)} {shared} {prose(61, 400)}", late])).collect()
+    assert sorted((r.start, r.stop) for r in found) == [(60 + 110 * i, 110 + 110 * i) for i in range(5)]
+
+
 def test_url_lists_hold_at_the_time_of_the_fetch(spark):
     log = spark.createDataFrame(
         [("spam", "bad.org", "add", 10), ("spam", "bad.org", "remove", 20), ("spam", "bad.org", "add", 30),
