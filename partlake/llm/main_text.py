@@ -23,7 +23,7 @@ RAW = {name: re.compile(rf"</{name}(?=[\s/>]|$)", re.I)
        for name in ("script", "style", "textarea", "title", "noscript", "iframe")}
 #: Elements that are never part of an article's text.
 FURNITURE = set(
-    "head script style noscript template title nav footer aside form button select textarea"
+    "head script style noscript template title nav footer aside button select textarea"
     " iframe object svg canvas audio video dialog menu".split())
 BLOCK = set(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset"
@@ -42,6 +42,10 @@ MARKS = set(
     " masthead cookie cookies consent gdpr notice notices alert popup modal newsletter subscribe"
     " signup login search share sharing social related recommended comment comments respond"
     " disqus replies pagination pager toolbar".split())
+#: Short parts such as headings count this much denser inside elements named article or main.
+DECLARED = 256
+#: Readers' comments may be longer than the article.
+COMMENTS = set("comment comments respond disqus replies".split())
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none""", re.I)
@@ -58,7 +62,7 @@ class Page:
 
     def __init__(self, html: str):
         self.parent, self.name, self.furniture, self.main = [0], ["body"], [False], [False]
-        self.marked: list[bool] = [False]
+        self.marked, self.comments = [False], [False]
         self.content: list[tuple[int, str | None]] = []  # a text, or None where a block begins or ends
         self._open, self._names = [0], {"body": 1}
         self._read(html)
@@ -100,7 +104,9 @@ class Page:
         self.name.append(name)
         self.furniture.append(name in FURNITURE or bool(attributes and HIDDEN.search(attributes)))
         named = NAMED.findall(attributes) if attributes else ()
-        self.marked.append(any(word.lower() in MARKS for value in named for word in WORDS.findall(value)))
+        words = {word.lower() for value in named for word in WORDS.findall(value)}
+        self.marked.append(name == "form" or not words.isdisjoint(MARKS))
+        self.comments.append(not words.isdisjoint(COMMENTS))
         self.main.append(name in ("article", "main") or bool(attributes and MAIN_ROLE.search(attributes)))
         if name in BLOCK or name == "br":
             self.content.append((node, " " if name == "br" else None))
@@ -194,19 +200,16 @@ class Page:
         within = [False] * n
         for node in range(1, n):
             within[node] = within[self.parent[node]] or self.main[node]
-        declared = any(within[node] and chars[node] and not self.furniture[node] for node in range(n))
-        best = max((node for node in range(n) if (within[node] or not declared) and not self.furniture[node]),
-                   key=lambda node: sums[node], default=0)
+        best = max((node for node in range(n) if not self.furniture[node]),
+                   key=lambda node: (sums[node], within[node]), default=0)
         path = [best]
         while path[-1]:
             path.append(self.parent[path[-1]])
-        if declared:
-            return next((node for node in path if self.name[node] == "article"),
-                        next(node for node in path if self.main[node]))
         threshold = min(own[node] for node in path)
         on_path, root = set(path), best
         beside = {self.parent[node] for node in range(1, n)
-                  if node not in on_path and not self.furniture[node] and own[node] >= threshold > 0}
+                  if node not in on_path and not self.furniture[node]
+                  and own[node] * (DECLARED if within[node] else 1) >= threshold > 0}
         for node in path:
             if node in beside:
                 root = node
@@ -224,7 +227,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     The text leaves out menus, headers, footers, sidebars, notices, adverts,
     forms, scripts, styles and reader comments; a null or empty page gives an
-    empty text.  Elements named article or main limit the search when present.
+    empty text.  Elements named article or main weigh more but do not limit the search.
     Other columns stay, but earlier ones called text or n_chars are replaced.
     """
     @F.pandas_udf("string")

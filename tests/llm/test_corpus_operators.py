@@ -58,6 +58,13 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert main_text("plain text") == "plain text"
 
 
+def test_main_text_is_not_limited_to_article_elements():
+    story = [prose(i, 60) for i in range(4)]
+    cards = "".join(f"<article><a href=/{i}>{prose(10 + i, 5)}</a></article>" for i in range(3))
+    text = main_text(f"<body><div>{''.join(f'<p>{part}</p>' for part in story)}</div><div>{cards}</div></body>")
+    assert text.startswith("\n\n".join(story))
+
+
 def test_main_text_counts_code_points(spark):
     pages = spark.createDataFrame([(1, "u", "<article><p>\U0001f600 a</p></article>"), (2, None, None)],
                                   "page_id long, url string, html string")
