@@ -133,9 +133,26 @@ class Page:
             if self.name[node] == name:
                 return
 
+    def _unmark_wrappers(self) -> None:
+        """Ignore marks, as in class=no-sidebar, on elements with most of the page's text outside links."""
+        n = len(self.parent)
+        apart, chars = [False] * n, [0] * n
+        for node in range(1, n):
+            apart[node] = apart[self.parent[node]] or self.furniture[node] or self.name[node] == "a"
+        for node, text in self.content:
+            if text and not apart[node]:
+                chars[node] += len("".join(text.split()))
+        for node in range(n - 1, 0, -1):
+            chars[self.parent[node]] += chars[node]
+        for node in range(1, n):
+            if self.marked[node] and 4 * chars[node] > 3 * chars[0] and (
+                    not self.comments[node] or chars[node] == chars[0]):
+                self.marked[node] = False
+
     def _finish(self) -> None:
         """Settle what is furniture, and where each element's part of the page ends."""
         n = len(self.parent)
+        self._unmark_wrappers()
         holds_main = [a and not b for a, b in zip(self.main, self.marked)]
         self.end = list(range(1, n + 1))
         for node in range(n - 1, 0, -1):

@@ -65,6 +65,13 @@ def test_main_text_is_not_limited_to_article_elements():
     assert text.startswith("\n\n".join(story))
 
 
+@pytest.mark.parametrize("wrapper", ["div id=content class=no-sidebar", "div class=has-sidebar", "form action=/"])
+def test_main_text_inside_a_marked_wrapper(wrapper):
+    story = [prose(i, 60) for i in range(4)]
+    assert main_text(f"""<body><{wrapper}>{''.join(f'<p>{part}</p>' for part in story)}
+        <div class=sidebar><p>{prose(9, 20)}</p></div></{wrapper.split()[0]}></body>""") == "\n\n".join(story)
+
+
 def test_main_text_counts_code_points(spark):
     pages = spark.createDataFrame([(1, "u", "<article><p>\U0001f600 a</p></article>"), (2, None, None)],
                                   "page_id long, url string, html string")
