@@ -12,6 +12,7 @@ from partlake.llm.mixing import Mix
 from partlake.llm.near_duplicates import near_duplicates
 from partlake.llm.packing import pack
 from partlake.llm.passages import shared_passages
+from partlake.llm.personal_data import find_personal_data
 from partlake.llm.tokens import default_folder
 from partlake.llm.vector_search import top_products
 from partlake.sources.tables import read_source
@@ -64,3 +65,9 @@ def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Passages of 50 words or more that an earlier document has as well."""
     return shared_passages(read_source(spark, source_dir, "documents"))
+
+
+def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where every document holds personal data, with a checksum of what fixed patterns find."""
+    return find_personal_data(read_source(spark, source_dir, "documents")).select(
+        "doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("fixed_spans", 256).alias("base_sha256"), "spans")
