@@ -13,6 +13,8 @@ absolute table locations below a folder of the environment.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,17 +22,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from partlake import session as S
+from partlake.functions.spec import key_text, typed_key
 
 # Storage formats a table may declare, mapped to Spark data sources.
 FORMATS = {"parquet": "parquet", "orc": "orc", "textfile": "csv"}
 
-# Delimited text layout: fields separated by \x01, SQL NULL written as \N.
+# Delimited text layout: fields separated by \x01, SQL NULL written as \x02,
+# which no text consists of; \N stays an ordinary text.
 # Both whitespace-trim options are off so leading and trailing spaces
 # survive, and quoting stays on so that an empty string is written as ""
-# and read back as '' rather than NULL.
+# and read back as '' rather than NULL.  A quoted text may hold newlines, so a
+# file is read by one task; inserts keep files at the size of a write task.
 TEXT_OPTIONS = {
     "sep": "\u0001",
-    "nullValue": "\\N",
+    "nullValue": "\u0002",
+    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "quoteAll": "false",
@@ -38,8 +44,30 @@ TEXT_OPTIONS = {
     "lineSep": "\n",
 }
 
-# Overwrites replace only the partitions present in the written rows.
-TABLE_OPTIONS = {"partitionOverwriteMode": "dynamic"}
+# Overwrites replace only the partitions present in the written rows.  Moments in
+# partition names and text files are UTC, whatever zone a session is in.
+TABLE_OPTIONS = {"partitionOverwriteMode": "dynamic", "timeZone": "UTC"}
+
+
+#: Spark reads the moments in partition names in the session's zone, where an hour may be
+#: missing or occur twice; statements that name partitions run in UTC.
+UTC = {"spark.sql.session.timeZone": "UTC"}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings for the statements inside; the old ones are restored."""
+    old = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in old.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def quote_ident(name: str) -> str:
@@ -264,17 +292,41 @@ class Warehouse:
         )
 
     # -- partitions --------------------------------------------------------
-    def spec_clause(self, table: str, spec: dict, database: str | None = "default") -> str:
+    def key_values(self, table: str, spec: dict, database: str | None = "default") -> dict[str, str]:
+        """``spec`` in key order with the one text of each value, however it was spelled.
+
+        Values are texts, numbers or dates; ``4``, ``"4.0"`` and ``Decimal("4.00")`` name the
+        same partition of a decimal(10,2) key.
+        """
         keys = self.partition_columns(table, database)
         lowered = {str(k).strip().lower(): v for k, v in spec.items()}
         if set(lowered) != {k.lower() for k, _ in keys}:
             raise ValueError(f"partition spec {spec} does not name exactly the keys {[k for k, _ in keys]}")
-        parts = []
-        for name, dtype in keys:
-            value = lowered[name.lower()]
-            if value is None:
-                raise ValueError("a partition spec value may not be null")
-            parts.append(f"{quote_ident(name)} = {sql_literal(value, dtype)}")
+        given = [lowered[n.lower()] for n, _ in keys]
+        texts = self.spark.range(1).select(*[
+            key_text(F.lit(None if v is None else str(v)), t).alias(n) for v, (n, t) in zip(given, keys)]).first()
+        for (name, data_type), value, text in zip(keys, given, texts):
+            if text is None:
+                raise ValueError(f"{name}={value!r} is no {data_type} value")
+        return texts.asDict()
+
+    def partition(self, table: str, spec: dict, database: str | None = "default") -> DataFrame:
+        """The rows of one partition; only its files are read."""
+        types = dict(self.partition_columns(table, database))
+        rows = self.table(table, database)
+        for name, text in self.key_values(table, spec, database).items():
+            rows = rows.where(F.col(name) == typed_key(text, types[name]))
+        return rows
+
+    def append_partition(self, df: DataFrame, table: str, spec: dict, database: str | None = "default") -> None:
+        """Append rows without key columns to the partition that ``spec`` names."""
+        types = dict(self.partition_columns(table, database))
+        keys = {name: typed_key(text, types[name]) for name, text in self.key_values(table, spec, database).items()}
+        self.insert(df.withColumns(keys), table, database)
+
+    def spec_clause(self, table: str, spec: dict, database: str | None = "default") -> str:
+        types = dict(self.partition_columns(table, database))
+        parts = [f"{quote_ident(n)} = {sql_literal(v, types[n])}" for n, v in self.key_values(table, spec, database).items()]
         return "PARTITION (" + ", ".join(parts) + ")"
 
     def add_partition(self, table: str, spec: dict, database: str | None = "default",
@@ -282,7 +334,8 @@ class Warehouse:
         """Register a partition, which then exists even while it holds no rows."""
         clause = self.spec_clause(table, spec, database)
         guard = "IF NOT EXISTS " if if_not_exists else ""
-        self.spark.sql(f"ALTER TABLE {self.qualified(table, database)} ADD {guard}{clause}")
+        with settings(self.spark, UTC):
+            self.spark.sql(f"ALTER TABLE {self.qualified(table, database)} ADD {guard}{clause}")
 
     def truncate_partition(self, table: str, spec: dict, database: str | None = "default") -> None:
         """Empty one partition and keep it listed.
@@ -294,9 +347,10 @@ class Warehouse:
         clause = self.spec_clause(table, spec, database)
         info = self.table_info(table, database)
         cols = ", ".join(f"CAST(NULL AS {t}) AS {quote_ident(n)}" for n, t in info.data_columns)
-        self.spark.sql(
-            f"INSERT OVERWRITE TABLE {self.qualified(table, database)} {clause} SELECT {cols} WHERE false"
-        )
+        with settings(self.spark, UTC):
+            self.spark.sql(
+                f"INSERT OVERWRITE TABLE {self.qualified(table, database)} {clause} SELECT {cols} WHERE false"
+            )
 
     def list_partitions(self, table: str, database: str | None = "default") -> DataFrame:
         """``k=v/k=v`` names of every partition, empty ones included."""
@@ -329,20 +383,12 @@ class Warehouse:
 
         out = df.select(*[value(n, t) for n, t in cols])
         keys = [n for n, _ in info.partition_columns]
+        # -0.0 equals 0.0 but would get a folder of its own.
+        out = out.withColumns({n: F.col(n) + F.lit(0).cast(t) for n, t in info.partition_columns if t in ("float", "double")})
         if keys:
             out = out.hint("rebalance", *keys)
-        if not overwrite:
-            out.write.insertInto(self.qualified(table, database))
-            return
         # Tables made here carry dynamic overwrite in their options; the
-        # session setting covers tables made elsewhere, and is restored.
-        conf = "spark.sql.sources.partitionOverwriteMode"
-        old = self.spark.conf.get(conf, None)
-        self.spark.conf.set(conf, "dynamic")
-        try:
-            out.write.insertInto(self.qualified(table, database), overwrite=True)
-        finally:
-            if old is None:
-                self.spark.conf.unset(conf)
-            else:
-                self.spark.conf.set(conf, old)
+        # session setting covers tables made elsewhere.
+        mode = {"spark.sql.sources.partitionOverwriteMode": "dynamic"} if overwrite else {}
+        with settings(self.spark, UTC | mode):
+            out.write.insertInto(self.qualified(table, database), overwrite=overwrite)

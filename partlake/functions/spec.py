@@ -18,37 +18,70 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Key types a partition spec value can be converted to.
-CONVERTIBLE_TYPES = ["tinyint", "smallint", "int", "bigint", "string", "date", "boolean"]
+from partlake.functions.time import epoch_ntz
+
+# Key types that need no parameters; decimal(p,s) keys convert as well.
+CONVERTIBLE_TYPES = ["tinyint", "smallint", "int", "bigint", "float", "double", "string", "date", "boolean",
+                     "timestamp", "timestamp_ntz"]
+
+NUMBER_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+MOMENT_RE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T][0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2}(\.[0-9]{1,6})?)?)?$"
 
 
 def _strip_quotes(v: Column) -> Column:
     return F.when(v.rlike("^'.*'$") & (F.length(v) >= 2), v.substr(F.lit(2), F.length(v) - 2)).otherwise(v)
 
 
-def _convert(value: Column, type_name: Column) -> Column:
+def key_text(v: Column, data_type: str) -> Column:
+    """The one text that names a key value of ``data_type``, or null when ``v`` does not convert.
+
+    ``4``, ``4.0`` and ``4.00`` all give ``4.00`` for a decimal(10,2) key.  Moments are read
+    and written as UTC.  It is the text that a partition's folder and listing carry.
+    """
+    if data_type == "string":
+        return F.when(v != "", v)
+    if data_type == "date":
+        return F.when(v.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), v.try_cast("date").cast("string"))
+    if data_type == "boolean":
+        return F.lower(v).try_cast("boolean").cast("string")
+    if data_type in ("timestamp", "timestamp_ntz"):
+        return F.when(v.rlike(MOMENT_RE), v.try_cast("timestamp_ntz").cast("string"))
+    if data_type in ("float", "double"):
+        # Adding zero turns -0.0, which equals 0.0, into it.
+        return F.when(v.rlike(NUMBER_RE), (v.try_cast(data_type) + F.lit(0).cast(data_type)).cast("string"))
+    if data_type.startswith("decimal"):
+        return F.when(v.rlike(NUMBER_RE), v.try_cast(data_type).cast("string"))
+    return F.when(v.rlike(r"^[+-]?[0-9]+$"), v.try_cast(data_type).cast("string"))
+
+
+def stored_key_text(key: str, data_type: str) -> Column:
+    """:func:`key_text` of a key column's typed values, as a partition listing shows them."""
+    c = F.col(key)
+    if data_type == "timestamp":
+        c = F.timestamp_add("MICROSECOND", F.unix_micros(c), epoch_ntz())
+    return F.coalesce(c.cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
+
+
+def typed_key(text: str, data_type: str) -> Column:
+    """A constant of ``data_type`` from its :func:`key_text`, to compare a key column with."""
+    return F.lit(f"{text}Z" if data_type == "timestamp" else text).cast(data_type)
+
+
+def _convert(value: Column, type_name: Column, types: list[str]) -> Column:
     """Converted value rendered as text, or null when it does not convert."""
-    v = value
     out = F.lit(None).cast("string")
-    for t in CONVERTIBLE_TYPES:
-        if t == "string":
-            conv = F.when(v != "", v)
-        elif t == "date":
-            conv = F.when(v.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), v.try_cast("date").cast("string"))
-        elif t == "boolean":
-            conv = F.lower(v).try_cast("boolean").cast("string")
-        else:
-            conv = F.when(v.rlike(r"^[+-]?[0-9]+$"), v.try_cast(t).cast("string"))
-        out = F.when(type_name == t, conv).otherwise(out)
+    for t in types:
+        out = F.when(type_name == t, key_text(value, t)).otherwise(out)
     return out
 
 
-def spec_values(spec: Column, keys: Column, sep: str) -> Column:
+def spec_values(spec: Column, keys: Column, sep: str, types: list[str] | None = None) -> Column:
     """Converted values of a spec in table key order (``array<string>``), or
     null when the spec is not valid for ``keys``.
 
     ``keys`` is an array of ``struct<name string, type string>`` in table
-    order.  Every step uses Spark's higher-order functions, so specs of any
+    order; ``types`` are the types that occur in it, if there are others than
+    ``CONVERTIBLE_TYPES``.  Every step uses Spark's higher-order functions, so specs of any
     number of rows are checked on the executors.
     """
     pairs = F.transform(
@@ -72,6 +105,7 @@ def spec_values(spec: Column, keys: Column, sep: str) -> Column:
         lambda k: _convert(
             F.get(F.transform(F.filter(pairs, lambda p: p["k"] == F.lower(k["name"])), lambda p: p["v"]), 0),
             k["type"],
+            types or CONVERTIBLE_TYPES,
         ),
     )
     all_converted = F.forall(converted, lambda c: c.isNotNull())
@@ -91,8 +125,8 @@ def spec_text_column(keys: Column, values: Column) -> Column:
 def parse_spec(spec: str, keys: list[tuple[str, str]], sep: str = ",") -> dict:
     """Check one spec against ``keys`` (name, type); returns ``{name: value}``.
 
-    Raises ``ValueError`` on a missing, repeated or unknown key or a value
-    that does not convert.
+    Raises ``ValueError`` on a missing, repeated or unknown key or a whole
+    number or text that does not convert; values of other types stay as given.
     """
     pairs = {}
     for part in (spec or "").split(sep):

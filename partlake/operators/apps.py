@@ -86,8 +86,9 @@ def upsert_current_state(wh, table: str, reports: DataFrame, buckets: int = 64)
     The table holds one row per app_id (the thirteen report columns and
     ``reports``) and is partitioned by a hash bucket of app_id; only the
     buckets the input touches are rewritten.  A stored row is replaced only
-    by a later report, and ``reports`` keeps the larger count, so running it
-    again over the same reports changes nothing.
+    by a later report.  Hashes of the snapshots ``seen`` so far are kept, so a
+    new one raises ``reports`` by one, however old it is, and one that is
+    delivered again changes nothing.
     """
     from partlake import session as S
 
@@ -97,17 +98,21 @@ def upsert_current_state(wh, table: str, reports: DataFrame, buckets: int = 64)
             table,
             "app_id string, app_name string, user_name string, queue string, app_type string, state string, "
             "final_status string, progress double, memory_mb int, vcores int, started_at timestamp_ntz, "
-            "finished_at timestamp_ntz, reported_at timestamp_ntz, reports bigint",
+            "finished_at timestamp_ntz, reported_at timestamp_ntz, reports bigint, seen array<bigint>",
             "bucket int",
         )
-    new = current_reports(reports).withColumn("bucket", bucket)
-    old = wh.table(table).join(new.select("bucket").distinct(), "bucket", "left_semi")
-    both = old.select(*REPORT_COLUMNS, "reports").unionByName(new.select(*REPORT_COLUMNS, "reports"))
-    merged = both.groupBy("app_id").agg(F.max(_ordering_struct()).alias("_cur"), F.max("reports").alias("reports"))
+    # A hash skips nulls; the flags tell which columns they are in.
+    snapshot = F.xxhash64(*REPORT_COLUMNS, *[F.col(c).isNull() for c in REPORT_COLUMNS])
+    new = reports.groupBy("app_id").agg(
+        F.max(_ordering_struct()).alias("_cur"), F.collect_set(snapshot).alias("seen"))
+    old = wh.table(table).join(new.select(bucket.alias("bucket")).distinct(), "bucket", "left_semi").select(
+        "app_id", _ordering_struct().alias("_cur"), "seen")
+    merged = old.unionByName(new).groupBy("app_id").agg(
+        F.max("_cur").alias("_cur"), F.array_distinct(F.flatten(F.collect_list("seen"))).alias("seen"))
     merged = merged.select(
         *[F.col("_cur").getField(c).alias(c) if c != "reported_at" else F.col("_cur._t").alias(c)
           for c in REPORT_COLUMNS],
-        "reports",
+        F.size("seen").cast("bigint").alias("reports"), "seen",
     ).withColumn("bucket", bucket)
     S.ensure_checkpoint_dir(wh.spark)
     wh.insert(merged.checkpoint(eager=True), table, overwrite=True)

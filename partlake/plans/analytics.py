@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partlake.operators import app_timeline as AT
 from partlake.operators import apps as A
 from partlake.operators import events as E
 from partlake.operators import logs as L
@@ -240,3 +241,31 @@ def run_app_failure_classifier(spark: SparkSession, source_dir: str) -> DataFram
     from partlake.operators.ml import app_failure_classifier
 
     return app_failure_classifier(_t(spark, source_dir, "app_reports"))
+
+
+# -- applications over time --------------------------------------------------
+def run_app_state_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each state of every application began and ended.
+
+    The reports are delivered in two parts, as they may arrive: the second holds snapshots
+    from before, between and after those of the first, and corrects the stored periods.
+    """
+    from partlake.plans.warehouse import fresh_warehouse
+
+    reports = _t(spark, source_dir, "app_reports")
+    wh = fresh_warehouse(spark, "apphistory")
+    second = F.pmod(F.xxhash64("app_id", "reported_at"), F.lit(2)) == 1
+    for part in (reports.where(~second), reports.where(second)):
+        AT.merge_state_history(wh, "app_state_history", part)
+    return AT.state_history(wh.table("app_state_history"))
+
+
+def run_failed_app_host_errors(spark: SparkSession, source_dir: str, minutes: int = 30) -> DataFrame:
+    """Daemon errors on the hosts of each failed application, around its run."""
+    return AT.failed_app_host_errors(
+        *(_t(spark, source_dir, name) for name in ("app_reports", "log_files", "log_lines")), minutes)
+
+
+def run_cluster_peak_memory(spark: SparkSession, source_dir: str, capacity_mb: int = 12288) -> DataFrame:
+    """Daily peak of the memory held, and the seconds above the cluster's capacity."""
+    return AT.cluster_peak_memory(_t(spark, source_dir, "app_reports"), capacity_mb)

@@ -230,7 +230,7 @@ def _sales_demo(spark: SparkSession, source_dir: str) -> DataFrame:
     for f in sorted(firsts, key=lambda r: (r.y, r.m)):
         lines = landing.where(F.col("path") == f.path)
         load_partition(wh, "sales_data", lines, {"year": f.y, "month": f.m}, database="demo_db",
-                       reader="sales", on_error="null")
+                       on_error="null")
     wh.list_partitions("sales_data", "demo_db").collect()
     if firsts:
         R.month_count(wh.table("sales_data", "demo_db"), firsts[0].y, firsts[0].m).collect()

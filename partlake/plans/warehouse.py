@@ -21,12 +21,13 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from partlake import session as S
-from partlake.catalog import Warehouse, quote_ident, sql_literal
-from partlake.functions.spec import spec_text_column, spec_values
+from partlake.catalog import UTC, Warehouse, parse_columns, quote_ident, settings, sql_literal
+from partlake.functions.spec import CONVERTIBLE_TYPES, spec_text_column, spec_values, stored_key_text
 from partlake.sources import read_source
-from partlake.sources.landing import parse_event_lines, parse_sales_lines, raw_log_lines
+from partlake.sources.landing import parse_declared_lines, parse_event_lines, raw_log_lines
 
 SOURCE_TYPES = ["local", "hdfs", "s3"]
 
@@ -37,8 +38,19 @@ def fresh_warehouse(spark: SparkSession, label: str) -> Warehouse:
 
 
 # -- table definitions ---------------------------------------------------------
-def create_tables_from_definitions(wh: Warehouse, defs: DataFrame) -> DataFrame:
-    """Create every valid definition in ``def_id`` order.
+#: Columns that hold ids: files carry 64-bit ones even where a definition says int.
+ID_COLUMNS = ("id", "user_id")
+
+
+def with_wide_ids(columns: str) -> StructType:
+    """A column list in which int ids are bigint."""
+    return StructType([
+        StructField(f.name, LongType() if f.name.lower() in ID_COLUMNS and isinstance(f.dataType, IntegerType) else f.dataType)
+        for f in parse_columns(columns).fields])
+
+
+def create_tables_from_definitions(wh: Warehouse, defs: DataFrame, wide_ids: bool = False) -> DataFrame:
+    """Create every valid definition in ``def_id`` order; with ``wide_ids`` int ids are stored as bigint.
 
     A definition is valid with a non-empty name, a format of parquet, orc or
     textfile (trimmed, any case) and non-empty column and key lists of
@@ -55,7 +67,7 @@ def create_tables_from_definitions(wh: Warehouse, defs: DataFrame) -> DataFrame:
         name = (r.table_name or "").strip().lower()
         try:
             status = wh.create_partitioned_table(
-                name, r.columns, r.partition_columns, database=db, format=r.format or "",
+                name, with_wide_ids(r.columns) if wide_ids else r.columns, r.partition_columns, database=db, format=r.format or "",
                 location=r.location, replace=bool(r.replace_existing), comment=r.comment,
                 properties={k: str(v) for k, v in (("created_by", r.created_by), ("created_at", r.created_at))
                             if v is not None} or None,
@@ -88,6 +100,11 @@ def table_keys_frame(wh: Warehouse, tables: list[tuple[str, str]]) -> DataFrame:
     )
 
 
+def key_types(wh: Warehouse, tables: list[tuple[str, str]]) -> list[str]:
+    """The types of all partition keys of ``tables``."""
+    return sorted({ty for db, t in tables for _, ty in wh.partition_columns(t, db)} | set(CONVERTIBLE_TYPES))
+
+
 def describe_tables(wh: Warehouse, tables: list[tuple[str, str]]) -> DataFrame:
     frames = [wh.describe_table(t, db) for db, t in tables]
     out = frames[0]
@@ -117,7 +134,8 @@ def _add_partitions(wh: Warehouse, added: DataFrame) -> None:
         for vals in specs:
             parts = ", ".join(f"{quote_ident(n)} = {sql_literal(v, ty)}" for (n, ty), v in zip(keys, vals))
             clauses.append(f"PARTITION ({parts})")
-        wh.spark.sql(f"ALTER TABLE {wh.qualified(t, db)} ADD IF NOT EXISTS " + " ".join(clauses))
+        with settings(wh.spark, UTC):
+            wh.spark.sql(f"ALTER TABLE {wh.qualified(t, db)} ADD IF NOT EXISTS " + " ".join(clauses))
 
 
 def register_partitions(wh: Warehouse, registry: DataFrame, tables: list[tuple[str, str]]) -> DataFrame:
@@ -134,7 +152,7 @@ def register_partitions(wh: Warehouse, registry: DataFrame, tables: list[tuple[s
         F.lower(F.trim(F.coalesce("database_name", F.lit("default")))).alias("database_name"),
         F.lower(F.trim("table_name")).alias("table_name"),
     ).join(keys, ["database_name", "table_name"], "left")
-    vals = spec_values(F.col("partition_spec"), F.col("keys"), "/")
+    vals = spec_values(F.col("partition_spec"), F.col("keys"), "/", key_types(wh, tables))
     reg = reg.withColumn("_vals", vals).withColumn("partition", spec_text_column(F.col("keys"), F.col("_vals")))
     w = Window.partitionBy("database_name", "table_name", "partition").orderBy("added_at", "reg_id")
     status = (
@@ -153,13 +171,14 @@ def partition_counts(wh: Warehouse, db: str, table: str) -> DataFrame:
     """Every partition of a table with its row count, empty ones at 0."""
     keys = [n for n, _ in wh.partition_columns(table, db)]
     parts = wh.list_partitions(table, db)
-    text = F.concat_ws("/", *[F.concat(F.lit(k + "="), F.col(k).cast("string")) for k in keys])
+    text = F.concat_ws("/", *[
+        F.concat(F.lit(k + "="), stored_key_text(k, t)) for k, t in wh.partition_columns(table, db)])
     counts = wh.table(table, db).groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count")).select(
         text.alias("partition"), "row_count"
     )
     # The catalog lists special characters of a value as %XX.
     listed = F.url_decode(F.replace("partition", F.lit("+"), F.lit("%2B")))
-    return parts.join(counts.withColumnRenamed("partition", "_stored"), listed == F.col("_stored"), "left").select(
+    return parts.select(listed.alias("partition")).join(counts, "partition", "left").select(
         F.lit(table).alias("table_name"), "partition", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")
     )
 
@@ -188,7 +207,7 @@ def _checked_requests(wh: Warehouse, requests: DataFrame, landing_lines: DataFra
     req = req.join(keys, ["database_name", "table_name"], "left").join(
         locations, req.source_path == locations.location, "left"
     )
-    vals = spec_values(F.col("partition_spec"), F.col("keys"), ",")
+    vals = spec_values(F.col("partition_spec"), F.col("keys"), ",", key_types(wh, tables))
     req = req.withColumn("_vals", vals)
     reason = (
         F.when(F.col("table_name").isNull() | F.col("keys").isNull(), "no_table")
@@ -220,13 +239,20 @@ def preflight(wh: Warehouse, requests: DataFrame, landing_lines: DataFrame,
     )
 
 
-def parse_for_table(table: str, lines: DataFrame) -> DataFrame:
-    """Parse landing lines with the rules of the target table's files."""
-    if table == "sales_data":
-        return parse_sales_lines(lines).drop("bad")
-    if table == "user_events":
-        return parse_event_lines(lines).drop("bad")
-    return raw_log_lines(lines, "message")
+#: Tables whose files are no plain CSV, and how their lines are read.
+LINE_READERS = {"user_events": parse_event_lines, "logs": raw_log_lines}
+
+
+def parse_for_table(wh: Warehouse, lines: DataFrame, table: str, database: str = "default") -> DataFrame:
+    """Landing lines as rows of a table, with ``bad`` where its files have such lines.
+
+    Event files carry unquoted JSON and log files whole lines; every other table's files are
+    CSV, bound by position to the columns that the catalog declares.
+    """
+    name = table.strip().lower()
+    if name in LINE_READERS:
+        return LINE_READERS[name](lines)
+    return parse_declared_lines(lines, wh.table_info(table, database).data_columns)
 
 
 def replay_load_requests(
@@ -277,7 +303,7 @@ def replay_load_requests(
         mine = req_lines.where((F.col("database_name") == db) & (F.col("table_name") == t)).drop(
             "database_name", "table_name"
         )
-        rows = parse_for_table(t, mine)
+        rows = parse_for_table(wh, mine, t, db).drop("bad")
         parsed[(db, t)] = rows
         n = rows.groupBy("request_id").agg(F.count(F.lit(1)).alias("rows_added"))
         added = added.unionByName(n)
@@ -435,9 +461,9 @@ def load_history(spark: SparkSession, log_table: str) -> DataFrame:
 
 
 # -- jobs over an extract folder -----------------------------------------------
-def _defs_and_tables(spark: SparkSession, source_dir: str, label: str):
+def _defs_and_tables(spark: SparkSession, source_dir: str, label: str, wide_ids: bool = False):
     wh = fresh_warehouse(spark, label)
-    results = create_tables_from_definitions(wh, read_source(spark, source_dir, "table_defs"))
+    results = create_tables_from_definitions(wh, read_source(spark, source_dir, "table_defs"), wide_ids)
     return wh, results, created_tables(results)
 
 
@@ -497,7 +523,7 @@ def run_load_preflight(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _replayed(spark: SparkSession, source_dir: str, label: str) -> tuple[DataFrame, str]:
-    wh, _, tables = _defs_and_tables(spark, source_dir, label)
+    wh, _, tables = _defs_and_tables(spark, source_dir, label, wide_ids=True)
     load_extract(wh, spark, source_dir, "sales_data", "default")
     load_extract(wh, spark, source_dir, "user_events", "analytics")
     wh.create_database("ops")

@@ -26,7 +26,7 @@ DECIMAL_NUMBER_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # comma in front so that every field, empty ones included, consumes a comma.
 CSV_FIELD_RE = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
 
-SALES_COLUMNS = ["id", "product", "amount", "sale_date"]
+SALES_COLUMNS = [("id", "bigint"), ("product", "string"), ("amount", "double"), ("sale_date", "string")]
 
 
 def strip_line(line) -> Column:
@@ -71,42 +71,70 @@ def _failed(field: Column, value: Column, empty_ok: bool) -> Column:
     return F.coalesce(present & value.isNull(), F.lit(False))
 
 
-def parse_sales_lines(lines: DataFrame) -> DataFrame:
-    """Parse sales CSV lines (``id,product,amount,sale_date``) by position.
+def declared_value(field: Column, data_type: str) -> Column:
+    """A field's text as a value of a declared column type, or null when it does not convert.
+
+    Text stays exactly as it is.  Numbers are plain decimals within the type's range, spaces
+    around them aside; decimals are rounded half up to their scale.  Dates start with the
+    year; moments without a zone are UTC.  Arrays, maps and structs are written as JSON.
+    """
+    if data_type == "string" or data_type.startswith(("varchar", "char")):
+        return field
+    if data_type == "double":
+        return decimal_number(field)
+    t = F.trim(field)
+    if data_type in ("tinyint", "smallint", "int", "bigint"):
+        return whole_number(field).try_cast(data_type)
+    if data_type == "float" or data_type.startswith("decimal"):
+        value = F.when(t.rlike(DECIMAL_NUMBER_RE), t.try_cast(data_type))
+        return value if data_type != "float" else F.when(F.abs(value) < float("inf"), value)
+    if data_type in ("date", "timestamp", "timestamp_ntz"):
+        dated = F.when(t.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T].*)?$"), t)
+        if data_type == "timestamp":
+            zoned = dated.rlike(r":.*(Z|UTC|[+-][0-9]{1,2}(:?[0-9]{2})?)\s*$")
+            dated = F.when(zoned, dated).when(dated.contains(":"), F.concat(dated, F.lit("Z"))).otherwise(
+                F.concat(dated, F.lit(" 00:00:00Z")))
+        return dated.try_cast(data_type)
+    if data_type == "boolean":
+        return F.lower(t).try_cast("boolean")
+    if data_type == "binary":
+        return field.cast("binary")
+    return F.from_json(field, data_type)
+
+
+def parse_declared_lines(lines: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """Parse headerless CSV lines by position into ``columns`` (name, type) as a table declares them.
 
     Columns of ``lines`` other than ``path, line_no, line`` pass through.
 
-    Returns ``path, line_no, id, product, amount, sale_date, bad``.  Fields
-    bind by position; missing ones are null and extra ones dropped.  ``\\N``
-    is null.  ``product`` and ``sale_date`` keep their exact text.  ``bad``
-    marks a wrong field count or an id or amount that does not convert.
+    Returns ``path, line_no``, the declared columns and ``bad``.  Missing fields are null and
+    extra ones dropped.  ``\\N`` is null, and so is a field that does not convert.  ``bad``
+    marks a wrong field count or a non-empty field that does not convert.  Empty lines are
+    skipped.
     """
-    text = strip_line("line")
-    fields = split_csv_fields(F.col("_text"))
     extra = [c for c in lines.columns if c not in ("path", "line_no", "line")]
     staged = (
-        lines.select("path", "line_no", *extra, text.alias("_text"))
+        lines.select("path", "line_no", *extra, strip_line("line").alias("_text"))
         .where(F.col("_text") != "")
-        .select("path", "line_no", *extra, fields.alias("_f"))
-    )
-    f = [F.get(F.col("_f"), i) for i in range(4)]
-    id_value = whole_number(_unless_null_token(f[0]))
-    amount_value = decimal_number(_unless_null_token(f[2]))
-    bad = (
-        (F.size("_f") != 4)
-        | _failed(f[0], id_value, empty_ok=True)
-        | _failed(f[2], amount_value, empty_ok=True)
-    )
-    return staged.select(
-        "path",
-        "line_no",
-        *extra,
-        id_value.alias("id"),
-        _unless_null_token(f[1]).alias("product"),
-        amount_value.alias("amount"),
-        _unless_null_token(f[3]).alias("sale_date"),
-        bad.alias("bad"),
+        .select("path", "line_no", *extra, split_csv_fields(F.col("_text")).alias("_f"))
     )
+    bad, values = F.size("_f") != len(columns), []
+    for i, (name, data_type) in enumerate(columns):
+        field = F.get(F.col("_f"), i)
+        value = declared_value(_unless_null_token(field), data_type)
+        if data_type != "string":
+            bad = bad | _failed(field, value, empty_ok=True)
+        values.append(value.alias(name))
+    return staged.select("path", "line_no", *extra, *values, bad.alias("bad"))
+
+
+def parse_sales_lines(lines: DataFrame) -> DataFrame:
+    """Parse sales CSV lines (``id,product,amount,sale_date``) by :func:`parse_declared_lines`.
+
+    Returns ``path, line_no, id, product, amount, sale_date, bad``.  ``product`` and
+    ``sale_date`` keep their exact text.
+    """
+    return parse_declared_lines(lines, SALES_COLUMNS)
 
 
 def parse_event_lines(lines: DataFrame) -> DataFrame:

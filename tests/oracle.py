@@ -15,7 +15,7 @@ import duckdb
 
 TABLES = [
     "sales_data", "user_events", "app_reports", "log_files", "log_lines",
-    "landing_lines", "load_requests", "table_defs", "partition_registry",
+    "landing_lines", "load_requests", "table_defs", "partition_registry", "orders",
 ]
 
 
