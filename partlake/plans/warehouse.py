@@ -239,6 +239,25 @@ def preflight(wh: Warehouse, requests: DataFrame, landing_lines: DataFrame,
     )
 
 
+def partition_lineage(wh: Warehouse, requests: DataFrame, landing_lines: DataFrame,
+                      tables: list[tuple[str, str]]) -> DataFrame:
+    """Which landing files each partition's rows come from once all accepted requests have applied.
+
+    One row per table, partition and file with the number of ``copies`` that the partition
+    holds and the last request that added one.  An append adds every file under its source
+    once more; an overwrite first removes what the partition held.
+    """
+    place = ["database_name", "table_name", "partition"]
+    accepted = _checked_requests(wh, requests, landing_lines, tables).where("accepted").select(
+        *place, "source_path", "mode", F.struct("requested_at", "request_id").alias("_turn"))
+    # The last overwrite of each partition is found by a plain maximum, not by sorting its requests.
+    cleared = accepted.where("mode = 'overwrite'").groupBy(*place).agg(F.max("_turn").alias("_cleared"))
+    kept = accepted.join(cleared, place, "left").where("_cleared is null or _turn >= _cleared")
+    files = landing_locations(landing_lines)
+    return kept.join(files, F.col("source_path") == F.col("location")).groupBy(*place, "path").agg(
+        F.count("*").alias("copies"), F.max("_turn").getField("request_id").alias("last_request_id"))
+
+
 #: Tables whose files are no plain CSV, and how their lines are read.
 LINE_READERS = {"user_events": parse_event_lines, "logs": raw_log_lines}
 
@@ -546,6 +565,13 @@ def run_load_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 
+def run_partition_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The landing files behind every partition after all load requests."""
+    wh, _, tables = _defs_and_tables(spark, source_dir, "lineage")
+    return partition_lineage(
+        wh, read_source(spark, source_dir, "load_requests"), read_source(spark, source_dir, "landing_lines"), tables)
+
+
 # -- single catalog operations over the definitions -------------------------------
 def _definition_databases(spark: SparkSession, source_dir: str) -> list[str]:
     # Database names of the definitions: catalog metadata, a handful of rows.
