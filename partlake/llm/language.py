@@ -167,6 +167,8 @@ def identify_language(documents: DataFrame, samples: tuple[tuple[str, str], ...]
             scores += score.tolist()
         return pd.DataFrame({"lang": langs, "score": scores})
 
+    # A filter on the result would otherwise be pushed below it and parse every text twice.
+    identify = identify.asNondeterministic()
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return (
         documents.withColumn("_found", identify(F.coalesce("text", F.lit(""))))

@@ -219,13 +219,13 @@ class Mix:
             F.array_sort(F.collect_list(F.struct("from_word", "to_word"))).alias("_runs"))
         runs = runs.join(self.placed, key).select(
             F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("fingerprint").alias("_print"),
-            "size", "_runs")
+            F.col("size").alias("_size"), "_runs")
         text = F.coalesce(F.col("text"), F.lit(""))
         mixed = (
             documents.withColumn("_own", F.xxhash64(text)).dropDuplicates(["doc_id", "source", "_own"])
             .join(runs, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
                   & (F.col("_own") == F.col("_print")))
-            .withColumn("text", F.explode(F.pandas_udf(_word_runs, "array<string>")("text", "size", "_runs"))).select(*documents.columns)
+            .withColumn("text", F.explode(F.pandas_udf(_word_runs, "array<string>")("text", "_size", "_runs"))).select(*documents.columns)
         )
         return mixed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in mixed.columns else mixed
 
