@@ -1,10 +1,7 @@
 """Structured Streaming jobs over the event, log, application and landing data.
 
-Windowed and session aggregations run in append mode: a window or session
-is written to its sink table once the watermark passes it, and its state is
-then dropped.  When a finite input has been drained, the windows and
-sessions still open are read from the query's state store (Spark's
-``statestore`` batch source) and added, so the final result counts every
-row.  Every query keeps its progress and state in a checkpoint folder on
-shared storage and resumes from it after a restart.
+Hourly counts, sessions and error counts are merged into their tables batch by
+batch, so those tables hold the whole result at any time, late rows correct it, and
+no window stays in a query's state.  Every query keeps its progress in a checkpoint
+folder on shared storage and resumes from it after a restart.
 """

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partlake import session as S
-from partlake.functions.time import epoch_ntz, ntz_micros
+from partlake.catalog import Warehouse
 
 
 def extract_stream(spark: SparkSession, source_dir: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -33,21 +35,6 @@ def checkpoint_dir(spark: SparkSession, label: str) -> str:
     return S.new_work_dir(spark, f"stream-{label}") + "/checkpoint"
 
 
-def event_instant(seconds: Column) -> Column:
-    """Epoch seconds as an event-time instant for watermarks and windows."""
-    return F.timestamp_seconds(seconds)
-
-
-def ntz_instant(ts: Column) -> Column:
-    """A UTC wall-clock ``timestamp_ntz`` as an event-time instant."""
-    return F.timestamp_micros(ntz_micros(ts))
-
-
-def instant_to_ntz(ts: Column) -> Column:
-    """An instant as UTC wall-clock ``timestamp_ntz``, whatever the session zone."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), epoch_ntz())
-
-
 def run_to_end(query) -> None:
     """Wait for an ``availableNow`` query and surface its failure, if any."""
     query.awaitTermination()
@@ -56,12 +43,26 @@ def run_to_end(query) -> None:
         raise RuntimeError(f"streaming query failed: {exc}")
 
 
-def open_state(spark: SparkSession, checkpoint: str) -> DataFrame | None:
-    """Rows still held in the state of the query's stateful operator.
+def fresh_table(wh: Warehouse, table: str, session: SparkSession | None = None) -> DataFrame:
+    """``table`` as it is now: streams write in a session of their own, and others keep old file listings."""
+    session = session or wh.spark
+    session.catalog.refreshTable(wh.qualified(table))
+    return session.table(wh.qualified(table))
+
+
+def merge_once(wh: Warehouse, table: str, partition: str, rows: DataFrame, merge: Callable[[DataFrame], DataFrame],
+               batch: str) -> None:
+    """Merge ``rows`` into the partitions of ``table`` that they fall in, once for each ``batch``.
 
-    None when no batch ever committed state (an empty input); a state that is
-    there but cannot be read is an error.
+    ``merge`` takes stored and new rows together and returns them merged.  The column
+    ``batch`` of a partition names the last batch merged into it; when that one is
+    replayed after a stop, only partitions that it had not reached are written.
     """
-    if not S.path_exists(spark, f"{checkpoint}/state") or not S.list_data_files(spark, f"{checkpoint}/commits"):
-        return None
-    return spark.read.format("statestore").load(checkpoint)
+    S.ensure_checkpoint_dir(wh.spark)
+    rows = rows.checkpoint(eager=True)
+    stored = fresh_table(wh, table, rows.sparkSession)
+    done = stored.where(F.col("batch") == batch).select(partition).distinct()
+    new = rows.join(done, partition, "left_anti")
+    old = stored.join(new.select(partition).distinct(), partition, "left_semi").select(*rows.columns)
+    merged = merge(old.unionByName(new)).withColumn("batch", F.lit(batch))
+    wh.insert(merged.checkpoint(eager=True), table, overwrite=True)

@@ -1,22 +1,25 @@
 """Streaming jobs: hourly event counts, sessions, de-duplication, application
 state upserts, error alerts and continuous landing-file ingestion.
 
-Each ``*_stream`` function turns a streaming DataFrame into the streaming
-result; each ``run_stream_*`` job wires a source, a checkpoint and a sink
-table, drains the available input (``availableNow``) and returns the final
-table.  A job restarted on the same checkpoint resumes where it stopped:
-sources record the files they consumed, state is restored, table sinks and
-the idempotent ``foreachBatch`` merges never apply a batch twice.
+Each ``run_stream_*`` job wires a source, a checkpoint and a sink table,
+drains the available input (``availableNow``) and returns the sink table,
+which alone holds the whole result.  A job restarted on the same checkpoint
+resumes where it stopped: sources record the files they consumed, and neither
+table sinks nor the ``foreachBatch`` merges apply a batch twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partlake import session as S
 from partlake.catalog import Warehouse
 from partlake.functions import is_error_line, line_time, normalize_type
+from partlake.functions.time import epoch_to_ntz, trunc_hour, trunc_minutes
 from partlake.operators.apps import REPORT_COLUMNS, merge_current_state
 from partlake.plans.staging import LAYOUTS
 from partlake.plans.warehouse import fresh_warehouse
@@ -24,117 +27,118 @@ from partlake.sources.files import number_lines, qualified_path, with_file_metad
 from partlake.sources.landing import file_date_keys, parse_sales_lines
 from partlake.streaming.common import (
     checkpoint_dir,
-    event_instant,
     extract_stream,
-    instant_to_ntz,
-    ntz_instant,
-    open_state,
+    fresh_table,
+    merge_once,
     run_to_end,
 )
 
-# How far event time may run behind the newest event seen before a row
-# counts as late.  Stored tables are read file by file in no time order, so
-# the default exceeds any span of data and no row is ever dropped; a live,
-# nearly ordered source should pass a delay that lets windows close.
-DEFAULT_MAX_DELAY = "36500 days"
-
 
-def _table(wh: Warehouse, name: str, database: str = "default") -> str:
-    wh.create_database(database)
-    return wh.qualified(name, database)
+def _merge_stream(stream: DataFrame, checkpoint: str, merge) -> None:
+    """Drain ``stream``; ``merge`` gets each batch and a name that stays its own when it is replayed."""
+    run_to_end(
+        stream.writeStream.foreachBatch(lambda batch, number: merge(batch, f"{checkpoint}#{number}"))
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    )
 
 
 # -- hourly event counts --------------------------------------------------------
-def hourly_type_counts_stream(events: DataFrame, max_delay: str = DEFAULT_MAX_DELAY) -> DataFrame:
-    """Events per tumbling clock hour (UTC) and normalised type, emitted per closed hour."""
-    e = events.where(F.col("timestamp").isNotNull()).select(
-        event_instant(F.col("timestamp")).alias("_ts"), normalize_type("event_type").alias("event_type")
-    )
-    agg = e.withWatermark("_ts", max_delay).groupBy(F.window("_ts", "1 hour"), "event_type").agg(
-        F.count(F.lit(1)).alias("events")
-    )
-    return agg.select(
-        instant_to_ntz(F.col("window.start")).alias("window_start"),
-        instant_to_ntz(F.col("window.end")).alias("window_end"),
-        "event_type", "events",
+def hourly_type_counts(events: DataFrame) -> DataFrame:
+    """Events per clock hour (UTC) and normalised type; rows without a timestamp are left out."""
+    start = trunc_hour(epoch_to_ntz("timestamp"))
+    return (
+        events.where(F.col("timestamp").isNotNull())
+        .groupBy(start.alias("window_start"), normalize_type("event_type").alias("event_type"))
+        .agg(F.count(F.lit(1)).alias("events"))
+        .withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
+        .withColumn("date", F.date_format("window_start", "yyyy-MM-dd"))
     )
 
 
-def _drain_windows(spark: SparkSession, checkpoint: str) -> DataFrame | None:
-    state = open_state(spark, checkpoint)
-    if state is None:
-        return None
-    return state.select(
-        instant_to_ntz(F.col("key.window.start")).alias("window_start"),
-        instant_to_ntz(F.col("key.window.end")).alias("window_end"),
-        F.col("key.event_type").alias("event_type"),
-        F.col("value.count").alias("events"),
-    )
+def closed_hours(counts: DataFrame, max_delay: str = "1 day") -> DataFrame:
+    """The hours of ``counts`` that the watermark has passed: the newest hour less ``max_delay``."""
+    newest = counts.agg((F.max("window_start") - F.expr(f"INTERVAL {max_delay}")).alias("_watermark"))
+    return counts.join(F.broadcast(newest), F.col("window_end") <= F.col("_watermark")).drop("_watermark")
 
 
-def run_stream_event_windows(spark: SparkSession, source_dir: str, max_delay: str = DEFAULT_MAX_DELAY,
-                             source: DataFrame | None = None, checkpoint: str | None = None,
-                             sink: str | None = None) -> DataFrame:
-    """Hourly event counts per type from the events read as a stream."""
+def run_stream_event_windows(spark: SparkSession, source_dir: str, source: DataFrame | None = None,
+                             checkpoint: str | None = None, wh: Warehouse | None = None) -> DataFrame:
+    """Hourly event counts per type from the events read as a stream.
+
+    Each batch adds its counts to the table ``hourly_event_counts``, so an event counts
+    however late it comes; :func:`closed_hours` tells which hours are past correction.
+    A restart passes the checkpoint and the warehouse of the run it continues.
+    """
     stream = source if source is not None else extract_stream(spark, source_dir, "user_events")
-    ck = checkpoint or checkpoint_dir(spark, "windows")
-    sink = sink or _table(fresh_warehouse(spark, "windows"), "hourly_event_counts")
-    q = (
-        hourly_type_counts_stream(stream, max_delay).writeStream.outputMode("append")
-        .option("checkpointLocation", ck).trigger(availableNow=True).toTable(sink)
-    )
-    run_to_end(q)
-    spark.catalog.refreshTable(sink)
-    closed = spark.table(sink)
-    still_open = _drain_windows(spark, ck)
-    return closed if still_open is None else closed.unionByName(still_open)
+    wh = wh or fresh_warehouse(spark, "windows")
+    if not wh.table_exists("hourly_event_counts"):
+        wh.create_partitioned_table(
+            "hourly_event_counts",
+            "window_start timestamp_ntz, window_end timestamp_ntz, event_type string, events bigint, batch string",
+            "date string")
+
+    def add(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("date", "window_start", "window_end", "event_type").agg(F.sum("events").alias("events"))
+
+    _merge_stream(stream, checkpoint or checkpoint_dir(spark, "windows"), lambda batch, name: merge_once(
+        wh, "hourly_event_counts", "date", hourly_type_counts(batch), add, name))
+    return fresh_table(wh, "hourly_event_counts").select("window_start", "window_end", "event_type", "events")
 
 
 # -- sessions -------------------------------------------------------------------
-def session_window_gap(gap_seconds: int) -> str:
-    """Session gap for whole-second event times.
+def session_parts(events: DataFrame, gap_seconds: int) -> DataFrame:
+    """Events per user and slot of ``gap_seconds``: those of one slot always share a session."""
+    return (
+        events.where("user_id is not null and timestamp is not null")
+        .groupBy("user_id", F.floor(F.col("timestamp") / gap_seconds).alias("_slot"))
+        .agg(F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"),
+             F.count(F.lit(1)).alias("events"))
+        .drop("_slot")
+    )
 
-    Spark merges sessions that merely touch, so an event exactly
-    ``gap_seconds`` after the previous one joins its session with a gap of
-    ``gap_seconds`` plus half a second, and one a second later starts anew.
-    """
-    return f"{gap_seconds} seconds 500 milliseconds"
 
+def join_sessions(parts: DataFrame, gap_seconds: int) -> DataFrame:
+    """Join parts of a user's sessions that are at most ``gap_seconds`` apart.
 
-def sessions_stream(events: DataFrame, gap_seconds: int = 1800, max_delay: str = DEFAULT_MAX_DELAY) -> DataFrame:
-    """Per-user sessions closed by ``gap_seconds`` of inactivity, emitted once closed."""
-    e = events.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()).select(
-        "user_id", "timestamp", event_instant(F.col("timestamp")).alias("_ts")
+    A user has at most one part per ``gap_seconds`` and input, however many events.
+    """
+    in_order = Window.partitionBy("user_id").orderBy("session_start", "session_end")
+    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(F.col("session_start") - reached <= gap_seconds, 0).otherwise(1)
+    return (
+        parts.withColumn("_starts", starts).withColumn("_session", F.sum("_starts").over(in_order.rowsBetween(
+            Window.unboundedPreceding, Window.currentRow)))
+        .groupBy("user_id", "_session")
+        .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+             F.sum("events").alias("events"))
+        .drop("_session")
     )
-    agg = e.withWatermark("_ts", max_delay).groupBy(
-        "user_id", F.session_window("_ts", session_window_gap(gap_seconds))
-    ).agg(F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"),
-          F.count(F.lit(1)).alias("events"))
-    return agg.select("user_id", "session_start", "session_end", "events")
 
 
-def run_stream_sessionization(spark: SparkSession, source_dir: str, max_delay: str = DEFAULT_MAX_DELAY,
+def run_stream_sessionization(spark: SparkSession, source_dir: str, gap_seconds: int = 1800,
                               source: DataFrame | None = None, checkpoint: str | None = None,
-                              sink: str | None = None) -> DataFrame:
-    """User sessions with a 30-minute inactivity gap from the events read as a stream."""
+                              wh: Warehouse | None = None) -> DataFrame:
+    """User sessions with a 30-minute inactivity gap from the events read as a stream.
+
+    Each batch's sessions are joined with the stored ones of the same users in the table
+    ``user_sessions``, so a late event lengthens or joins sessions written before.  The
+    table is partitioned by a hash of the user, and a batch rewrites the partitions of
+    its users: give batches many events.  A restart passes the checkpoint and the
+    warehouse of the run it continues.
+    """
     stream = source if source is not None else extract_stream(spark, source_dir, "user_events")
-    ck = checkpoint or checkpoint_dir(spark, "sessions")
-    sink = sink or _table(fresh_warehouse(spark, "sessions"), "user_sessions")
-    q = (
-        sessions_stream(stream, 1800, max_delay).writeStream.outputMode("append")
-        .option("checkpointLocation", ck).trigger(availableNow=True).toTable(sink)
-    )
-    run_to_end(q)
-    spark.catalog.refreshTable(sink)
-    closed = spark.table(sink)
-    state = open_state(spark, ck)
-    if state is None:
-        return closed
-    still_open = state.select(
-        F.col("value.user_id").alias("user_id"), F.col("value.min").alias("session_start"),
-        F.col("value.max").alias("session_end"), F.col("value.count").alias("events"),
-    )
-    return closed.unionByName(still_open)
+    wh = wh or fresh_warehouse(spark, "sessions")
+    if not wh.table_exists("user_sessions"):
+        wh.create_partitioned_table(
+            "user_sessions",
+            "user_id bigint, session_start bigint, session_end bigint, events bigint, batch string", "bucket int")
+
+    def join(rows: DataFrame) -> DataFrame:
+        return join_sessions(rows, gap_seconds).withColumn("bucket", _bucket("user_id"))
+
+    _merge_stream(stream, checkpoint or checkpoint_dir(spark, "sessions"), lambda batch, name: merge_once(
+        wh, "user_sessions", "bucket", join(session_parts(batch, gap_seconds)), join, name))
+    return fresh_table(wh, "user_sessions").select("user_id", "session_start", "session_end", "events")
 
 
 # -- de-duplication ---------------------------------------------------------------
@@ -174,8 +178,8 @@ def run_stream_event_dedup(spark: SparkSession, source_dir: str, source: DataFra
 STATE_BUCKETS = 64
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("app_id"), F.lit(STATE_BUCKETS)).cast("int")
+def _bucket(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(STATE_BUCKETS)).cast("int")
 
 
 def merge_app_batch(wh: Warehouse, table: str, batch: DataFrame) -> None:
@@ -185,12 +189,12 @@ def merge_app_batch(wh: Warehouse, table: str, batch: DataFrame) -> None:
     the batch touches are read and rewritten (dynamic overwrite), and the
     merge keeps the later report, so replaying a batch changes nothing.
     """
-    snaps = batch.select(*REPORT_COLUMNS).withColumn("bucket", _bucket())
+    snaps = batch.select(*REPORT_COLUMNS).withColumn("bucket", _bucket("app_id"))
     touched = snaps.select("bucket").distinct()
     session = batch.sparkSession
     session.catalog.refreshTable(wh.qualified(table))
     current = session.table(wh.qualified(table)).join(touched, "bucket", "left_semi")
-    merged = merge_current_state(current, snaps).withColumn("bucket", _bucket())
+    merged = merge_current_state(current, snaps).withColumn("bucket", _bucket("app_id"))
     S.ensure_checkpoint_dir(wh.spark)
     wh.insert(merged.checkpoint(eager=True), table, overwrite=True)
 
@@ -222,45 +226,56 @@ def run_stream_app_state_upsert(spark: SparkSession, source_dir: str, source: Da
 
 
 # -- error alerts -------------------------------------------------------------------
-def error_alerts_stream(lines: DataFrame, log_files: DataFrame, threshold: int = 5, minutes: int = 5,
-                        max_delay: str = DEFAULT_MAX_DELAY) -> DataFrame:
-    """Hosts with at least ``threshold`` error lines in a ``minutes``-wide window.
-
-    Lines stream in; the host comes from a join with the static file list.
-    """
-    errors = lines.where(is_error_line("line")).select("path", ntz_instant(line_time("line")).alias("_ts"))
-    hosts = errors.join(log_files.select("path", "host"), "path")
-    agg = hosts.withWatermark("_ts", max_delay).groupBy("host", F.window("_ts", f"{minutes} minutes")).agg(
-        F.count(F.lit(1)).alias("errors")
+def host_error_counts(lines: DataFrame, log_files: DataFrame, minutes: int = 5) -> DataFrame:
+    """Error lines per host and clock window of ``minutes``; the file list gives the host."""
+    per_file = (
+        lines.where(is_error_line("line"))
+        .groupBy("path", trunc_minutes(line_time("line"), minutes).alias("window_start"))
+        .agg(F.count(F.lit(1)).alias("errors"))
     )
-    return agg.where(F.col("errors") >= threshold).select(
-        "host", instant_to_ntz(F.col("window.start")).alias("window_start"), "errors"
+    return (
+        per_file.join(log_files.select("path", "host"), "path").groupBy("host", "window_start")
+        .agg(F.sum("errors").alias("errors")).where("window_start is not null")
+        .withColumn("date", F.date_format("window_start", "yyyy-MM-dd"))
     )
 
 
+def merge_alert_batch(wh: Warehouse, counts: DataFrame, threshold: int, name: str) -> None:
+    """Add a batch's error counts to the stored ones, then write the alerts of the days it touches.
+
+    Alerts follow from the stored counts alone, so writing them again changes nothing.
+    """
+    def add(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("date", "host", "window_start").agg(F.sum("errors").alias("errors"))
+
+    S.ensure_checkpoint_dir(wh.spark)
+    counts = counts.checkpoint(eager=True)
+    merge_once(wh, "host_errors", "date", counts, add, name)
+    stored = fresh_table(wh, "host_errors", counts.sparkSession)
+    alerts = stored.join(counts.select("date").distinct(), "date", "left_semi").where(F.col("errors") >= threshold)
+    wh.insert(alerts, "error_alerts", overwrite=True)
+
+
 def run_stream_error_alerts(spark: SparkSession, source_dir: str, source: DataFrame | None = None,
                             checkpoint: str | None = None, threshold: int = 5,
-                            sink: str | None = None) -> DataFrame:
-    """Error-burst alerts per host and five-minute window, written to an alerts table."""
+                            wh: Warehouse | None = None) -> DataFrame:
+    """Hosts with at least ``threshold`` error lines in five minutes, from log lines read as a stream.
+
+    Alerts are in the table ``error_alerts``; ``host_errors`` keeps all counts, so errors
+    that come in different batches add up.  A restart passes the checkpoint and the
+    warehouse of the run it continues.
+    """
     stream = source if source is not None else extract_stream(spark, source_dir, "log_lines")
     files = spark.read.parquet(f"{source_dir.rstrip('/')}/log_files.parquet")
-    ck = checkpoint or checkpoint_dir(spark, "alerts")
-    sink = sink or _table(fresh_warehouse(spark, "alerts"), "error_alerts")
-    q = (
-        error_alerts_stream(stream, files, threshold).writeStream.outputMode("append")
-        .option("checkpointLocation", ck).trigger(availableNow=True).toTable(sink)
-    )
-    run_to_end(q)
-    spark.catalog.refreshTable(sink)
-    closed = spark.table(sink)
-    state = open_state(spark, ck)
-    if state is None:
-        return closed
-    still_open = state.where(F.col("value.count") >= threshold).select(
-        F.col("key.host").alias("host"), instant_to_ntz(F.col("key.window.start")).alias("window_start"),
-        F.col("value.count").alias("errors"),
-    )
-    return closed.unionByName(still_open)
+    wh = wh or fresh_warehouse(spark, "alerts")
+    columns = "host string, window_start timestamp_ntz, errors bigint"
+    if not wh.table_exists("host_errors"):
+        wh.create_partitioned_table("host_errors", f"{columns}, batch string", "date string")
+    if not wh.table_exists("error_alerts"):
+        wh.create_partitioned_table("error_alerts", columns, "date string")
+    _merge_stream(stream, checkpoint or checkpoint_dir(spark, "alerts"), lambda batch, name: merge_alert_batch(
+        wh, host_error_counts(batch, files), threshold, name))
+    return fresh_table(wh, "error_alerts").select("host", "window_start", "errors")
 
 
 # -- landing ingestion ----------------------------------------------------------------
@@ -268,22 +283,24 @@ SALES_FILE_RE = r"^sales_([0-9]{4})_([0-9]{2})_[^/]*$"
 INGEST_COLUMNS = ["path", "line_no", "id", "product", "amount", "sale_date", "bad", "year", "month"]
 
 
-def ingest_sales_batch(wh: Warehouse, table: str, root_path: str, batch: DataFrame) -> None:
+def ingest_sales_batch(wh: Warehouse, batch: DataFrame, root_path: str) -> None:
     """Parse one batch of new landing files and append it, each file at most once.
 
-    Files already present in the table (a batch replayed after a restart)
-    are skipped, so the append is idempotent per file.
+    Bad lines also go to the quarantine with their text.  Files that a table holds
+    already (a batch replayed after a restart) are skipped there, so both appends are
+    idempotent per file.
     """
     lines = number_lines(batch, root_path)
     y, m = file_date_keys(F.col("path"), SALES_FILE_RE)
-    parsed = parse_sales_lines(lines).withColumn("year", y).withColumn("month", m)
-    # Read the table in the batch's session, with a fresh file listing.
-    session = batch.sparkSession
-    session.catalog.refreshTable(wh.qualified(table))
-    stored = session.table(wh.qualified(table))
-    loaded = stored.select("path").join(parsed.select("path").distinct(), "path", "left_semi").distinct()
-    fresh = parsed.join(loaded, "path", "left_anti")
-    wh.insert(fresh, table)
+    parsed = parse_sales_lines(lines.withColumn("text", F.col("line"))).withColumn("year", y).withColumn("month", m)
+    rejected = parsed.where("bad").withColumnRenamed("text", "line")
+    # A batch has few files, so few months; only their partitions are searched.
+    found = lines.select(y.alias("year"), m.alias("month")).distinct().collect()
+    in_months = reduce(or_, [F.col("year").eqNullSafe(r.year) & F.col("month").eqNullSafe(r.month) for r in found],
+                       F.lit(False))
+    for table, rows in (("sales_quarantine", rejected), ("sales_landing", parsed)):
+        loaded = fresh_table(wh, table, batch.sparkSession).where(in_months).select("path").distinct()
+        wh.insert(rows.join(loaded, "path", "left_anti"), table)
 
 
 def run_stream_landing_ingest(spark: SparkSession, watch_dir: str, wh: Warehouse | None = None,
@@ -292,7 +309,8 @@ def run_stream_landing_ingest(spark: SparkSession, watch_dir: str, wh: Warehouse
 
     New files are picked up ``files_per_batch`` at a time; each file's lines
     are numbered and parsed, bad lines kept and flagged, and appended to the
-    month-partitioned ``sales_landing`` table (keys from the file name).
+    month-partitioned ``sales_landing`` table (keys from the file name).  The table
+    ``sales_quarantine`` holds the text of the bad lines.
     """
     wh = wh or fresh_warehouse(spark, "ingest")
     if not wh.table_exists("sales_landing"):
@@ -301,6 +319,8 @@ def run_stream_landing_ingest(spark: SparkSession, watch_dir: str, wh: Warehouse
             "path string, line_no int, id bigint, product string, amount double, sale_date string, bad boolean",
             "year int, month int",
         )
+    if not wh.table_exists("sales_quarantine"):
+        wh.create_partitioned_table("sales_quarantine", "path string, line_no int, line string", "year int, month int")
     ck = checkpoint or checkpoint_dir(spark, "ingest")
     root_path = qualified_path(spark, watch_dir)
     stream = (
@@ -309,14 +329,11 @@ def run_stream_landing_ingest(spark: SparkSession, watch_dir: str, wh: Warehouse
     )
     q = (
         with_file_metadata(stream).writeStream
-        .foreachBatch(lambda batch, _id: ingest_sales_batch(wh, "sales_landing", root_path, batch))
+        .foreachBatch(lambda batch, _id: ingest_sales_batch(wh, batch, root_path))
         .option("checkpointLocation", ck).trigger(availableNow=True).start()
     )
     run_to_end(q)
-    # Batches write through the stream's own session; refresh the table's
-    # file listing in this session before reading it.
-    spark.catalog.refreshTable(wh.qualified("sales_landing"))
-    return wh.table("sales_landing").select(*INGEST_COLUMNS)
+    return fresh_table(wh, "sales_landing").select(*INGEST_COLUMNS)
 
 
 # -- the same questions as batch SQL over the extracts ---------------------------------
