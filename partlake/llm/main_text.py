@@ -41,11 +41,14 @@ MARKS = set(
     " nav navbar navigation menu breadcrumb breadcrumbs sidebar complementary footer contentinfo"
     " masthead cookie cookies consent gdpr notice notices alert popup modal newsletter subscribe"
     " signup login search share sharing social related recommended comment comments respond"
-    " disqus replies pagination pager toolbar".split())
-#: Short parts such as headings count this much denser inside elements named article or main.
-DECLARED = 256
+    " disqus replies discussion discussions reactions talkback guestbook pagination pager toolbar".split())
+#: The density sums of a page's only article element count this much more.
+SOLE_ARTICLE = 64
+#: Text beside the densest element belongs to the article from this part of the threshold on:
+#: the threshold is an average, and the parts of a divided article have paragraphs of unlike length.
+NEAR = 0.25
 #: Readers' comments may be longer than the article.
-COMMENTS = set("comment comments respond disqus replies".split())
+COMMENTS = set("comment comments respond disqus replies discussion discussions reactions talkback guestbook".split())
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none""", re.I)
@@ -179,8 +182,14 @@ class Page:
                 own.append(text)
         return "\n\n".join(blocks)
 
+    def _sole_article(self) -> int:
+        """The page's only article element outside others, or 0: several are more often teasers."""
+        outer = [node for node, name in enumerate(self.name) if name == "article" and not self.furniture[node]]
+        first = outer[0] if outer else 0
+        return first if all(node < self.end[first] for node in outer) else 0
+
     def article(self) -> int:
-        """The element that holds the article."""
+        """The element that holds the article; lists of links beside its parts become furniture."""
         n = len(self.parent)
         chars, tags, link_chars, link_tags = ([0] * n for _ in range(4))
         runs: list[tuple[int, int]] = []
@@ -217,19 +226,26 @@ class Page:
         within = [False] * n
         for node in range(1, n):
             within[node] = within[self.parent[node]] or self.main[node]
+        sole = self._sole_article()
+        in_sole = range(sole, self.end[sole]) if sole else range(0)
         best = max((node for node in range(n) if not self.furniture[node]),
-                   key=lambda node: (sums[node], within[node]), default=0)
+                   key=lambda node: (sums[node] * (SOLE_ARTICLE if node in in_sole else 1), within[node]), default=0)
         path = [best]
         while path[-1]:
             path.append(self.parent[path[-1]])
-        threshold = min(own[node] for node in path)
+        threshold = min(own[node] for node in path) * NEAR
         on_path, root = set(path), best
-        beside = {self.parent[node] for node in range(1, n)
-                  if node not in on_path and not self.furniture[node]
-                  and own[node] * (DECLARED if within[node] else 1) >= threshold > 0}
+        aside = [node for node in range(1, n)
+                 if node not in on_path and not self.furniture[node] and self.parent[node] in on_path]
+        beside = {self.parent[node] for node in aside
+                  if (chars[node] > link_chars[node] if within[node] else own[node] >= threshold > 0)}
         for node in path:
-            if node in beside:
+            if node in beside and (best not in in_sole or node in in_sole):
                 root = node
+        for node in aside:
+            # Lists of links between the parts of a divided article.
+            if self.parent[node] != best and not within[node] and link_tags[node] > 1 and chars[node] == link_chars[node]:
+                self.furniture[node:self.end[node]] = [True] * (self.end[node] - node)
         return root
 
 
@@ -244,7 +260,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     The text leaves out menus, headers, footers, sidebars, notices, adverts,
     forms, scripts, styles and reader comments; a null or empty page gives an
-    empty text.  Elements named article or main weigh more but do not limit the search.
+    empty text.  A page's only article element weighs more but does not limit the search;
+    inside elements named article or main, all text beside the densest part that is not
+    only links belongs to it, headings too.
     Other columns stay, but earlier ones called text or n_chars are replaced.
     """
     @F.pandas_udf("string")

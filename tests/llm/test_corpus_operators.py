@@ -72,6 +72,26 @@ def test_main_text_inside_a_marked_wrapper(wrapper):
         <div class=sidebar><p>{prose(9, 20)}</p></div></{wrapper.split()[0]}></body>""") == "\n\n".join(story)
 
 
+@pytest.mark.parametrize("first", [1, 3, 5])
+def test_main_text_of_an_article_in_two_parts(first):
+    parts = [f"<p>{prose(i, 20 + 15 * i)}</p>" for i in range(6)]
+    links = "".join(f"<a href=/{i}>{prose(20 + i, 4)}</a>" for i in range(9))
+    html = f"<body><div>{''.join(parts[:first])}</div><div class=more>{links}</div><div>{''.join(parts[first:])}</div></body>"
+    assert main_text(html) == "\n\n".join(part[3:-4] for part in parts)
+
+
+@pytest.mark.parametrize("named", ["talk", "discussion", "x1"])
+def test_main_text_with_comments_longer_than_the_article(named):
+    comments = "".join(f"<div class=post><b>user{i}</b><p>{prose(30 + i, 80)}</p></div>" for i in range(20))
+    html = f"<body><article><h1>Title</h1><p>{prose(1, 40)}</p><p>{prose(2, 30)}</p></article><div class={named}>{comments}</div>"
+    assert main_text(html) == f"Title\n\n{prose(1, 40)}\n\n{prose(2, 30)}"
+
+
+def test_main_text_keeps_the_heading_of_one_very_long_paragraph():
+    text = prose(3, 100_000)
+    assert main_text(f"<body><article><h1>On</h1><p>{text}</p></article></body>") == f"On\n\n{text}"
+
+
 def test_main_text_counts_code_points(spark):
     pages = spark.createDataFrame([(1, "u", "<article><p>\U0001f600 a</p></article>"), (2, None, None)],
                                   "page_id long, url string, html string")
