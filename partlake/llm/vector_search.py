@@ -3,12 +3,14 @@
 Every shard of vectors is a ball tree.  No vector in a ball scores more against
 a query than the ball's centre does, plus the query's length times the ball's
 radius; balls are visited from the highest such bound down and skipped once it
-is below the query's k-th best score so far.  Each query first searches one shard,
-and the k-th score found there is what it brings to all others.
+is below the query's k-th best score so far.  Each query first searches a part of the
+other queries; the k-th score found there is what it brings to all shards.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -119,48 +121,65 @@ def whole_vectors(table: DataFrame, scale: int = 256) -> DataFrame:
     )
 
 
-def top_products(table: DataFrame, is_query: Column, k: int = 5, shard_rows: int = 8192,
-                 query_rows: int = 2048) -> DataFrame:
+def search_shards(vectors: DataFrame, queries: DataFrame, k: int, shards: int) -> DataFrame:
+    """The ``k`` best of every shard for each of the ``queries`` sent to it.
+
+    Both tables have ``vec_id``, ``vector``, ``width`` and ``shard``; ``queries`` also have a
+    ``floor``, below which no score matters.  The vectors of a shard come first in its
+    task, become a tree there, and the queries pass by it batch by batch.
+    """
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shard, vectors, tree = None, [], None
+        for batch in batches:
+            for key, rows in batch.groupby(["width", "shard"], sort=False):
+                if key != shard:
+                    shard, vectors, tree = key, [], None
+                asks = rows["asks"].to_numpy()
+                if not asks.all():
+                    vectors.append(rows[~asks])
+                if not asks.any() or not (tree or vectors):
+                    continue
+                if not tree:
+                    held, vectors = pd.concat(vectors), []
+                    tree = BallTree(held["vec_id"].to_numpy(), np.stack(held["vector"]))
+                asked = rows[asks]
+                yield Search(tree, asked["vec_id"].to_numpy(), np.stack(asked["vector"]),
+                             asked["floor"].to_numpy(), k).results()
+
+    columns = ["width", "shard", "vec_id", "vector"]
+    held = vectors.select(*columns, F.lit(False).alias("asks"), F.lit(int(NONE)).alias("floor"))
+    asked = queries.select(*columns, F.lit(True).alias("asks"), "floor")
+    # Twice as many partitions as shards, so that few tasks get several.
+    return (held.union(asked).repartition(2 * shards, "width", "shard")
+            .sortWithinPartitions("width", "shard", "asks").mapInPandas(search, _FOUND))
+
+
+def top_products(table: DataFrame, is_query: Column, k: int = 5, shard_rows: int = 8192) -> DataFrame:
     """The ``k`` vectors with the largest inner product for every query.
 
     ``table`` has ``vec_id`` and ``embedding``; ``is_query`` chooses the queries.
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go to
     the smaller vec_id, and a query never finds its own id.  Vectors are compared
-    with those of the same length.  A task holds one shard and one block of
-    queries, both of bounded size.
+    with those of the same length.  Vectors are shuffled once, queries to every shard:
+    larger shards copy queries less often, and a task holds one shard.
     """
-    vectors = stored(whole_vectors(table), "whole-vectors")
-    rows = vectors.count()
-    shards, blocks = -(-rows // shard_rows) or 1, -(-rows // (query_rows * 8)) or 1
-    # Both sides of a cogroup need keys of one type, or equal keys land apart.
-    at = lambda count, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(count)).cast("int")
-    sharded = vectors.withColumn("width", F.size("vector")).withColumn("shard", at(shards, 1))
-    queries = sharded.where(is_query).withColumn("block", at(blocks, 2))
-
-    def search(key: tuple, candidates: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        if candidates.empty or asked.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-        tree = BallTree(candidates["vec_id"].to_numpy(), np.stack(candidates["vector"]))
-        return Search(tree, asked["vec_id"].to_numpy(), np.stack(asked["vector"]),
-                      asked["floor"].to_numpy(), k).results()
-
-    def meet(asked: DataFrame) -> DataFrame:
-        key = ["width", "shard", "block"]
-        everywhere = sharded.select(
-            *(F.col(name).alias(name) for name in sharded.columns),
-            F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-        return everywhere.groupBy(*key).cogroup(asked.groupBy(*key)).applyInPandas(search, _FOUND)
-
-    home = stored(meet(queries.withColumn("floor", F.lit(int(NONE)))), "home-scores")
-    floors = home.groupBy("query_id").agg(F.count("*").alias("_n"), F.min("score").alias("_kth"))
-    elsewhere = (
-        queries.withColumnRenamed("shard", "_home")
-        .join(floors, F.col("vec_id") == F.col("query_id"), "left")
+    vectors = stored(whole_vectors(table).withColumn("width", F.size("vector")), "whole-vectors")
+    queries = vectors.where(is_query)
+    parts = lambda rows: -(-rows.count() // shard_rows) or 1
+    shards, samples = parts(vectors), parts(queries)
+    at = lambda count: F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
+
+    sampled = queries.withColumn("shard", at(samples))
+    first = search_shards(sampled, sampled.withColumn("floor", F.lit(int(NONE))), k, samples)
+    floors = first.groupBy("query_id").agg(F.count("*").alias("_n"), F.min("score").alias("_kth"))
+    asked = stored(
+        queries.join(floors, F.col("vec_id") == F.col("query_id"), "left")
         .withColumn("floor", F.when(F.col("_n") >= k, F.col("_kth")).otherwise(int(NONE)))
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).where("shard <> _home")
-    )
+        .select("vec_id", "vector", "width", "floor"), "query-floors")
+    everywhere = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        home.union(meet(elsewhere)).withColumn("rank", F.row_number().over(best))
+        search_shards(vectors.withColumn("shard", at(shards)), everywhere, k, shards)
+        .withColumn("rank", F.row_number().over(best))
         .where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
     )

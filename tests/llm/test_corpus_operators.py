@@ -270,7 +270,7 @@ def test_top_products_equal_brute_force(spark):
     try:
         got = set(map(tuple, top_products(
             spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0,
-            shard_rows=60, query_rows=10).collect()))
+            shard_rows=60).collect()))
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     whole = np.floor(256 * np.array(vectors)).astype(int)
