@@ -2,9 +2,9 @@
 
 Each ``run_*`` function takes a session and the folder holding the
 extracts (``<name>.parquet`` per table) and returns the report as a lazy
-DataFrame.  Reports over a whole table read the extract directly; reports
-over one month partition read the partitioned catalog table staged from it,
-so that Catalyst prunes the scan to that partition's files.
+DataFrame.  A report on one month filters on the partition keys: of an extract
+stored in partition folders only that month's files are read, and of one in
+plain files only the row groups that may hold the month.
 """
 
 from __future__ import annotations
@@ -29,22 +29,22 @@ def run_product_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_month_detail(spark: SparkSession, source_dir: str, year: int = 2024, month: int = 1) -> DataFrame:
     """All sales rows of one month by id, reading only that partition."""
-    return R.month_detail(staged_table(spark, source_dir, "sales_data"), year, month)
+    return R.month_detail(read_source(spark, source_dir, "sales_data"), year, month)
 
 
 def run_month_product_sales(spark: SparkSession, source_dir: str, year: int = 2024, month: int = 1) -> DataFrame:
     """Sales total per product in one month, reading only that partition."""
-    return R.month_product_sales(staged_table(spark, source_dir, "sales_data"), year, month)
+    return R.month_product_sales(read_source(spark, source_dir, "sales_data"), year, month)
 
 
 def run_month_count(spark: SparkSession, source_dir: str, year: int = 2024, month: int = 1) -> DataFrame:
     """Rows of one sales month, reading only that partition."""
-    return R.month_count(staged_table(spark, source_dir, "sales_data"), year, month)
+    return R.month_count(read_source(spark, source_dir, "sales_data"), year, month)
 
 
 def run_partition_slice(spark: SparkSession, source_dir: str, year: int = 2024, month: int = 1) -> DataFrame:
     """Every column of one sales month, as ``SELECT *`` with a partition filter."""
-    return R.partition_slice(staged_table(spark, source_dir, "sales_data"), year, month)
+    return R.partition_slice(read_source(spark, source_dir, "sales_data"), year, month)
 
 
 def run_event_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -83,12 +83,12 @@ def pruning_evidence(df: DataFrame) -> DataFrame:
 
 
 def run_explain_pruning(spark: SparkSession, source_dir: str, year: int = 2024, month: int = 1) -> DataFrame:
-    """Plan of a one-month count over the partitioned sales table and the files it reads.
+    """Plan of a one-month count over a partitioned table of that year's sales, and the files it reads.
 
     ``inputFiles`` lists only the named month's folder, which the output's
     ``partition`` column shows as ``year=Y/month=M``.
     """
-    sales = staged_table(spark, source_dir, "sales_data")
+    sales = staged_table(spark, source_dir, "sales_data", f"year = {int(year)}")
     count = R.month_count(sales, year, month)
     scan = R.partition_filter(sales.select("year", "month"), {"year": year, "month": month})
     ev = pruning_evidence(scan)

@@ -25,10 +25,11 @@ LAYOUTS = {
 _staged: dict[tuple, tuple[Warehouse, str]] = {}
 
 
-def stage_source(spark: SparkSession, source_dir: str, name: str, layout=None) -> tuple[Warehouse, str]:
-    """The warehouse and qualified name of ``name`` staged as a partitioned table."""
+def stage_source(spark: SparkSession, source_dir: str, name: str, layout=None,
+                 where: str = "true") -> tuple[Warehouse, str]:
+    """The warehouse and qualified name of the rows ``where`` of ``name``, staged as a partitioned table."""
     files = S.file_versions(spark, f"{source_dir.rstrip('/')}/{name}.parquet")
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), name, layout, files)
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), name, layout, where, files)
     hit = _staged.get(key)
     if hit is not None and spark.catalog.tableExists(hit[1]):
         return hit
@@ -36,10 +37,10 @@ def stage_source(spark: SparkSession, source_dir: str, name: str, layout=None) -
     wh = Warehouse(spark, prefix=S.unique_name("stage") + "_", location_root=S.new_work_dir(spark, "stage"))
     wh.create_partitioned_table(name, columns, keys, database="default", format=fmt)
     qualified = wh.qualified(name, "default")
-    wh.insert(read_source(spark, source_dir, name), name, "default")
+    wh.insert(read_source(spark, source_dir, name).where(where), name, "default")
     _staged[key] = (wh, qualified)
     return wh, qualified
 
 
-def staged_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return spark.table(stage_source(spark, source_dir, name)[1])
+def staged_table(spark: SparkSession, source_dir: str, name: str, where: str = "true") -> DataFrame:
+    return spark.table(stage_source(spark, source_dir, name, where=where)[1])

@@ -506,9 +506,8 @@ def run_list_tables(spark: SparkSession, source_dir: str, pattern: str = "*sales
 
 def run_list_databases(spark: SparkSession, source_dir: str) -> DataFrame:
     """Databases of the created tables, plus ``default``."""
-    wh, _, tables = _defs_and_tables(spark, source_dir, "dbs")
-    names = sorted({db for db, _ in tables} | {"default"})
-    return spark.createDataFrame([(n,) for n in names], "database_name string")
+    wh, _, _ = _defs_and_tables(spark, source_dir, "dbs")
+    return wh.list_databases()
 
 
 def run_register_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
