@@ -32,13 +32,15 @@ def entry_intervals(log: DataFrame) -> DataFrame:
 
     ``log`` has ``list_name``, ``entry``, ``action`` (add or remove) and ``dated``.
     Of several actions at one time a removal counts last; repeated actions change
-    nothing.  Rows with a null, or another action, are left out.
+    nothing.  Rows with a null, or another action, are left out.  Case counts in an
+    entry's folder, not in its host.
     """
     steps = Window.partitionBy("list_name", "entry").orderBy("dated")
     added = F.col("_adds")
     return (
         log.where("action in ('add', 'remove')").dropna(subset=["list_name", "entry", "dated"])
-        .withColumn("entry", F.lower(F.trim("entry")))
+        .withColumn("entry", F.concat(F.lower(F.regexp_extract(F.trim("entry"), "^[^/]*", 0)),
+                                      F.regexp_extract(F.trim("entry"), "(?s)/.*", 0)))
         .groupBy("list_name", "entry", "dated").agg(F.bool_and(F.col("action") == "add").alias("_adds"))
         .withColumn("_before", F.lag(added, 1, False).over(steps)).where(added != F.col("_before"))
         .withColumn("until", F.lead("dated").over(steps)).where(added)

@@ -222,6 +222,14 @@ def test_url_lists_hold_at_the_time_of_the_fetch(spark):
     assert got == [[], ["spam"], ["spam"], [], ["spam"], ["adult"], [], [], [], [], [], ["spam"]]
 
 
+def test_url_lists_keep_the_case_of_folders(spark):
+    log = spark.createDataFrame([("spam", " X.com/Night", "add", 1)], "list_name string, entry string, action string, dated long")
+    urls = ["https://x.com/Night/1", "https://WWW.x.com/Night", "https://x.com/night/1", "https://x.com/"]
+    captures = spark.createDataFrame([(url, 2) for url in urls], "url string, fetched_at long")
+    got = {r.url: r.blocked for r in judge_captures(captures, log).collect()}
+    assert got == dict(zip(urls, [True, True, False, False]))
+
+
 def test_language_on_held_out_texts(spark):
     train = table(spark, [prose(i, 80, "abcdefgh") for i in range(9)]).union(
         table(spark, [prose(i + 9, 80, "aeioustr") for i in range(9)], "xx"))
