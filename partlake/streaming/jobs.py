@@ -292,22 +292,27 @@ def ingest_sales_batch(wh: Warehouse, batch: DataFrame, root_path: str) -> None:
     """
     lines = number_lines(batch, root_path)
     y, m = file_date_keys(F.col("path"), SALES_FILE_RE)
-    parsed = parse_sales_lines(lines.withColumn("text", F.col("line"))).withColumn("year", y).withColumn("month", m)
-    rejected = parsed.where("bad").withColumnRenamed("text", "line")
-    # A batch has few files, so few months; only their partitions are searched.
-    found = lines.select(y.alias("year"), m.alias("month")).distinct().collect()
-    in_months = reduce(or_, [F.col("year").eqNullSafe(r.year) & F.col("month").eqNullSafe(r.month) for r in found],
-                       F.lit(False))
-    for table, rows in (("sales_quarantine", rejected), ("sales_landing", parsed)):
-        loaded = fresh_table(wh, table, batch.sparkSession).where(in_months).select("path").distinct()
-        wh.insert(rows.join(loaded, "path", "left_anti"), table)
+    # Both tables and the search for loaded files use the lines parsed once.
+    parsed = parse_sales_lines(lines.withColumn("text", F.col("line"))).withColumns({"year": y, "month": m}).persist()
+    try:
+        # Only the partitions of the months in the batch are searched.
+        found = parsed.select("year", "month").distinct().collect()
+        in_months = reduce(or_, [F.col("year").eqNullSafe(r.year) & F.col("month").eqNullSafe(r.month) for r in found],
+                           F.lit(False))
+        for table, rows in (("sales_quarantine", parsed.where("bad").withColumnRenamed("text", "line")),
+                            ("sales_landing", parsed)):
+            loaded = fresh_table(wh, table, batch.sparkSession).where(in_months).select("path").distinct()
+            wh.insert(rows.join(loaded, "path", "left_anti"), table)
+    finally:
+        parsed.unpersist()
 
 
 def run_stream_landing_ingest(spark: SparkSession, watch_dir: str, wh: Warehouse | None = None,
-                              checkpoint: str | None = None, files_per_batch: int = 16) -> DataFrame:
+                              checkpoint: str | None = None, batch_bytes: int = 2**30) -> DataFrame:
     """Continuously load sales landing files arriving under ``watch_dir``.
 
-    New files are picked up ``files_per_batch`` at a time; each file's lines
+    New files are picked up ``batch_bytes`` at a time, so that a backlog of small
+    files takes few batches, each of which writes to both tables; each file's lines
     are numbered and parsed, bad lines kept and flagged, and appended to the
     month-partitioned ``sales_landing`` table (keys from the file name).  The table
     ``sales_quarantine`` holds the text of the bad lines.
@@ -325,7 +330,7 @@ def run_stream_landing_ingest(spark: SparkSession, watch_dir: str, wh: Warehouse
     root_path = qualified_path(spark, watch_dir)
     stream = (
         spark.readStream.option("recursiveFileLookup", "true").option("pathGlobFilter", "sales_*")
-        .option("lineSep", "\n").option("maxFilesPerTrigger", files_per_batch).text(watch_dir)
+        .option("lineSep", "\n").option("maxBytesPerTrigger", batch_bytes).text(watch_dir)
     )
     q = (
         with_file_metadata(stream).writeStream

@@ -127,6 +127,16 @@ def test_landing_files_load_once_and_bad_lines_are_quarantined(spark, tmp_path):
     assert [tuple(r) for r in wh.table("sales_quarantine").select("line_no", "line", "month").collect()] == [(2, "broken", 1)]
 
 
+def test_a_backlog_of_small_files_takes_few_batches(spark, tmp_path):
+    inbox, wh = tmp_path / "in", fresh_warehouse(spark, "backlog")
+    inbox.mkdir()
+    for number in range(40):
+        (inbox / f"sales_2024_01_{number}.csv").write_text(f"{number},pen,2.5,2024-01-03\n")
+    got = J.run_stream_landing_ingest(spark, str(inbox), wh=wh, checkpoint=str(tmp_path / "ck"))
+    assert sorted(r.id for r in got.collect()) == list(range(40))
+    assert len([name for name in os.listdir(tmp_path / "ck" / "commits") if name.isdigit()]) == 1
+
+
 def test_dedup_resume_after_restart(spark):
     base = tempfile.mkdtemp(prefix="partlake-stream-")
     inbox, ck = os.path.join(base, "in"), os.path.join(base, "ck")
