@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from partlake.operators.ml import area_under_roc
+from partlake.operators import graph
 from partlake.plans import analytics as PA
 from tests.plain_python import pagerank
 
@@ -108,6 +109,23 @@ def test_pagerank_equals_power_iteration(spark, scale):
     assert abs(sum(got.values()) - 1) < 1e-9
 
 
+def test_pagerank_evaluates_its_edges_once(spark):
+    """They may come from a scan of all events; this graph is made up for the test."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    weights = {("a", "b"): 1.0, ("b", "a"): 2.0, ("b", "c"): 1.0}
+    schema = "src string, dst string, weight double"
+    edges = spark.createDataFrame([(*ends, weight) for ends, weight in weights.items()], schema).mapInPandas(counted, schema)
+    got = {r.page: r["rank"] for r in graph.pagerank(spark.createDataFrame([("a",), ("b",), ("c",)], "page string"), edges).collect()}
+    assert read.value == len(weights)
+    assert got == pytest.approx(pagerank(["a", "b", "c"], weights), abs=1e-8)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_forecast_beats_last_value(spark, scale):
     d = _dir(scale)
